@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions import kernels
 from sparkmine.functions.sizing import broadcast_if_small
 from sparkmine.session import cut_lineage
 
@@ -256,26 +256,6 @@ def basket_size_histogram(baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_baskets"))
 
 
-def _summary_of_partition(capacity: int):
-    """Misra-Gries summary of one partition's items, built batch by batch."""
-    def summarise(batches):
-        counts: dict[str, int] = {}
-        for pdf in batches:
-            for item, c in pdf["item"].value_counts().items():
-                counts[item] = counts.get(item, 0) + int(c)
-            if len(counts) > capacity:
-                counts = _prune(counts, capacity)
-        yield pd.DataFrame({"item": pd.Series(list(counts), dtype="object"),
-                            "cnt": pd.Series(list(counts.values()), dtype="int64")})
-    return summarise
-
-
-def _prune(counts: dict[str, int], capacity: int) -> dict[str, int]:
-    """Subtract the (capacity+1)-th largest count from all counters; keep positives."""
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
 def approx_frequent_items(baskets: DataFrame, min_support: float, error: float,
                           n: int | None = None) -> DataFrame:
     """Frequent single items from mergeable Misra-Gries summaries.
@@ -289,7 +269,7 @@ def approx_frequent_items(baskets: DataFrame, min_support: float, error: float,
     n = basket_count(baskets) if n is None else n
     capacity = int(math.ceil(1.0 / error))
     items = baskets.select(F.explode("items").alias("item"))
-    partial = items.mapInPandas(_summary_of_partition(capacity), "item string, cnt long")
+    partial = items.mapInPandas(kernels.misra_gries_summary(capacity), "item string, cnt long")
     summed = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
     top = summed.orderBy(F.desc("cnt")).limit(capacity + 1).collect()
     cut = top[capacity]["cnt"] if len(top) > capacity else 0

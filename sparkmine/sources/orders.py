@@ -43,8 +43,8 @@ def read_facts(order_lines: DataFrame, id_col: str = "line_id", line_col: str =
     )
     rows = parsed.where(F.col("reason").isNull()).select(
         "line_id",
-        F.col("_f")[0].alias("f0"), F.col("_f")[1].alias("f1"),
-        F.col("_f")[2].alias("product_id"), F.col("_f")[3].alias("f3"),
+        F.get("_f", 0).alias("f0"), F.get("_f", 1).alias("f1"),
+        F.get("_f", 2).alias("product_id"), F.get("_f", 3).alias("f3"),
         *[F.col(c) for c in keep],
     )
     rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "reason", "line")
