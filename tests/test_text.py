@@ -105,3 +105,18 @@ def test_corpus_files_round_trip(spark, scratch):
         ("n+te 1.txt", "n+te 1.txt", 0, "q"), ("n+te 1.txt", "n+te 1.txt", 1, ""),
         ("n+te 1.txt", "n+te 1.txt", 2, "q q"),
     ]
+
+
+def test_index_entry_point(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt.seg"), "w") as f:
+        f.write("x y x\nz\n")
+    with open(os.path.join(src, "b.v2.txt.seg"), "w") as f:
+        f.write("x Y\n")
+    out = os.path.join(scratch, "out")
+    jobs.run_index_corpus(spark, src, out)
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert sorted(lines) == ["Y\t1.00,b.v2:1", "x\t1.50,a:2;b.v2:1", "y\t1.00,a:1", "z\t1.00,a:1"]
+    with pytest.raises(FileExistsError):
+        jobs.run_index_corpus(spark, src, out)
