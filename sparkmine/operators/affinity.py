@@ -6,7 +6,7 @@ positive responsibilities and its diagonal). Both summaries are grouped
 aggregates that combine map-side into one row per matrix row or column -
 N rows for an N x N state - and are joined back by broadcast when their
 measured size allows, so the N^2 cells are never shuffled. Each round ends
-with a reliable checkpoint so the plan does not grow with the round count.
+as a reliable checkpoint so the plan does not grow with the round count.
 """
 
 from __future__ import annotations
@@ -27,15 +27,23 @@ def _side(df: DataFrame, n_rows: int | None, bytes_per_row: int = 40) -> DataFra
 def row_top2(state: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Per row ``i``: ``max1`` = largest ``a + s``, ``argmax`` = lowest ``k`` reaching
     it, ``max2`` = largest ``a + s`` over the other cells (``max1`` again on a
-    tie, 0 for a one-cell row)."""
+    tie, 0 for a one-cell row).
+
+    Two passes of plain ``max``/``min``/``count`` keep both aggregates
+    hash-based (a struct-valued ``max`` would force a sort per round): the first
+    finds ``max1``, the second, with ``max1`` broadcast back, finds the lowest
+    column reaching it, how many cells do, and the best value below it.
+    """
     v = F.col("a") + F.col("s")
-    top = (state.groupBy("i").agg(F.max(F.struct(v.alias("v"), (-F.col("k")).alias("nk"))).alias("_t"))
-           .select("i", F.col("_t.v").alias("max1"), (-F.col("_t.nk")).alias("argmax")))
-    second = (state.join(_side(top, n_rows), "i")
-              .where(F.col("k") != F.col("argmax"))
-              .groupBy("i").agg(F.max(v).alias("max2")))
-    return top.join(second, "i", "left").select(
-        "i", "max1", F.coalesce("max2", F.lit(0.0)).alias("max2"), "argmax")
+    best = state.groupBy("i").agg(F.max(v).alias("max1"))
+    second = (state.join(_side(best, n_rows, 16), "i")
+              .groupBy("i").agg(
+                  F.first("max1").alias("max1"),
+                  F.min(F.when(v == F.col("max1"), F.col("k"))).alias("argmax"),
+                  F.count_if(v == F.col("max1")).alias("_ties"),
+                  F.max(F.when(v < F.col("max1"), v)).alias("_below")))
+    max2 = F.when(F.col("_ties") >= 2, F.col("max1")).otherwise(F.coalesce(F.col("_below"), F.lit(0.0)))
+    return second.select("i", "max1", max2.alias("max2"), "argmax")
 
 
 def update_responsibility(state: DataFrame, damping: float = 0.5, n_rows: int | None = None,
@@ -82,26 +90,30 @@ def state_rows(state: DataFrame) -> int:
     return state.select("i").distinct().count()
 
 
-def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.5,
-                         on_round=None) -> DataFrame:
+def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.5) -> DataFrame:
     """``rounds`` rounds with no convergence test; messages are taken as given.
 
-    ``on_round(round_no, state)`` may persist each round's state (see
-    :func:`run_rounds_resumable`).
+    Each round's state is written as a reliable checkpoint, which cuts the
+    lineage: the plan stays one round deep and a lost executor costs at most
+    one round. (Keeping rounds cached between checkpoints was tried and was
+    far slower, since every round's plan then nests all earlier ones.)
     """
     n_rows = state_rows(state)
     current = cut_lineage(state.select(*STATE_COLS))
-    for t in range(1, rounds + 1):
+    for _ in range(rounds):
         current = cut_lineage(affinity_round(current, damping, n_rows))
-        if on_round is not None:
-            current = on_round(t, current)
     return current
 
 
-def assign_exemplars(state: DataFrame) -> DataFrame:
-    """Per row ``i``: the ``k`` with the largest ``a + r``; the lowest ``k`` wins a tie."""
-    best = F.max(F.struct((F.col("a") + F.col("r")).alias("v"), (-F.col("k")).alias("nk")))
-    return state.groupBy("i").agg(best.alias("_b")).select("i", (-F.col("_b.nk")).alias("exemplar"))
+def assign_exemplars(state: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Per row ``i``: the ``k`` with the largest ``a + r``; the lowest ``k`` wins a tie.
+
+    Two hash aggregates: the best value per row, then the lowest column reaching it.
+    """
+    v = F.col("a") + F.col("r")
+    best = state.groupBy("i").agg(F.max(v).alias("_best"))
+    return (state.join(_side(best, n_rows, 16), "i")
+            .groupBy("i").agg(F.min(F.when(v == F.col("_best"), F.col("k"))).alias("exemplar")))
 
 
 def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,

@@ -34,7 +34,9 @@ def read_facts(order_lines: DataFrame, id_col: str = "line_id", line_col: str =
     src = order_lines.select(F.col(id_col).alias("line_id"), F.col(line_col).alias("line"),
                              *[F.col(c) for c in keep])
     if dedupe:
-        src = src.dropDuplicates(["line_id"])
+        # copies of a line are equal in every column, so a distinct over the
+        # selected columns drops them with a hash aggregate (no sort needed)
+        src = src.distinct()
     fields = trailing_fields_dropped(strip_final_cr(F.col("line")))
     parsed = src.withColumn("_f", fields).withColumn(
         "reason",
