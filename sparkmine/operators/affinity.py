@@ -121,23 +121,24 @@ def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
     """Run rounds until the assignment has stayed the same for ``stable`` rounds.
 
     Stops after the first round R whose assignment equals those of the
-    ``stable`` rounds before it, or at ``max_rounds``. Each round compares the
-    new assignment with the previous one through a join of N rows.
+    ``stable`` rounds before it, or at ``max_rounds``. After each round one job
+    compares the assignments of the new and the previous checkpointed state
+    (N rows each, joined on the row); no assignment leaves the cluster.
     """
     n_rows = state_rows(state)
-    current = cut_lineage(state.select(*STATE_COLS))
-    previous = None
+    previous = cut_lineage(state.select(*STATE_COLS))
     unchanged = 0
     rounds = 0
     while rounds < max_rounds:
-        current = cut_lineage(affinity_round(current, damping, n_rows))
+        current = cut_lineage(affinity_round(previous, damping, n_rows))
         rounds += 1
-        assigned = cut_lineage(assign_exemplars(current))
-        if previous is not None:
-            changed = (assigned.join(previous.withColumnRenamed("exemplar", "_prev"), "i", "full")
-                       .where(~F.col("exemplar").eqNullSafe(F.col("_prev"))).limit(1).count())
+        if rounds > 1:
+            before = assign_exemplars(previous, n_rows).withColumnRenamed("exemplar", "_before")
+            now = assign_exemplars(current, n_rows)
+            changed = (now.join(before, "i", "full")
+                       .where(~F.col("exemplar").eqNullSafe(F.col("_before"))).limit(1).count())
             unchanged = 0 if changed else unchanged + 1
-        previous = assigned
+        previous = current
         if unchanged >= stable:
             break
-    return current, rounds
+    return previous, rounds

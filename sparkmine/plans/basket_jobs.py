@@ -108,12 +108,11 @@ def run_mine_maximal_itemsets(spark: SparkSession, input_path: str, output: str,
 
     Fails when ``output`` exists. Every line of the input counts as a basket.
     """
-    from sparkmine.sources.files import read_text_lines
+    from sparkmine.sources.baskets import read_basket_files
 
     if snapshots.path_exists(spark, output):
         raise FileExistsError(f"output folder exists: {output}")
-    lines = read_text_lines(spark, input_path).select(F.col("ordinal").alias("basket_no"), "line")
-    found = ops.maximal_itemsets(ops.frequent_itemsets(read_baskets(lines), min_support))
+    found = ops.maximal_itemsets(ops.frequent_itemsets(read_basket_files(spark, input_path), min_support))
     out = found.select(*ops.ITEMSET_COLS, itemset_export_line().alias("export_line"))
     export_text(out, "export_line", output, sort_by=[F.col("size"), F.col("items")], single_file=True)
     return out

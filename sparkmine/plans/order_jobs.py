@@ -51,7 +51,7 @@ def lookup_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     j = enriched(spark, tables_dir)
     return j.select(
-        "line_id", "f0", "f1", "product_id", "f3", "payload",
+        "line_id", "f0", "f1", "product_id", "payload", "f3",
         joins.enriched_line(F.col("f0"), F.col("f1"), F.col("product_id"), F.col("payload"),
                             F.col("f3")).alias("out_line"),
     )
@@ -93,18 +93,15 @@ def run_enrich_order_lines(spark: SparkSession, lookup_path: str, facts_path: st
     ``quarantine`` (default ``<output>.rejected``) with their reason. Fails when
     ``output`` exists.
     """
-    from sparkmine.sources.files import read_text_lines
+    from sparkmine.sources.orders import read_fact_files, read_lookup_files
     from sparkmine.sources.writers import export_text
 
-    fact_lines = read_text_lines(spark, facts_path).select(
-        F.col("ordinal").alias("line_id"), "line", F.col("file_path").alias("source_file"))
-    lookup_lines = read_text_lines(spark, lookup_path).select("ordinal", "line")
-    parsed_facts = read_facts(fact_lines, keep=("source_file",), dedupe=False)
-    parsed_lookup = read_lookup(lookup_lines)
+    parsed_facts = read_fact_files(spark, facts_path)
+    parsed_lookup = read_lookup_files(spark, lookup_path)
     current = joins.current_payloads(parsed_lookup.rows)
     joined = joins.lookup_join(parsed_facts.rows, current, lookup_cols=["payload"])
     out = joined.select(
-        "line_id", "f0", "f1", "product_id", "f3", "payload",
+        "line_id", "f0", "f1", "product_id", "payload", "f3",
         joins.enriched_line(F.col("f0"), F.col("f1"), F.col("product_id"), F.col("payload"),
                             F.col("f3")).alias("out_line"))
     if snapshots.path_exists(spark, output):
@@ -157,7 +154,7 @@ READ_LOOKUP_SQL = f"WITH {_FACTS_SQL} SELECT ordinal, product_id, payload FROM l
 LAST_PER_KEY_SQL = f"WITH {_FACTS_SQL} SELECT product_id, ordinal, payload FROM cur"
 LOOKUP_JOIN_SQL = f"WITH {_FACTS_SQL} SELECT * FROM joined"
 ENRICH_ORDER_LINES_SQL = f"""WITH {_FACTS_SQL}
-SELECT line_id, f0, f1, product_id, f3, payload,
+SELECT line_id, f0, f1, product_id, payload, f3,
        f0 || ' ' || f1 || ' ' || product_id || ' ' || payload || ' ' || f3 AS out_line FROM joined"""
 UNMATCHED_ORDER_LINES_SQL = f"""WITH {_FACTS_SQL}
 SELECT line_id, f0, product_id, source_file FROM facts

@@ -17,11 +17,11 @@ from sparkmine.operators import affinity as ap
 from sparkmine.operators import clusters as cl
 from sparkmine.operators import series as ser
 from sparkmine.sources import snapshots
-from sparkmine.sources.affinity import (read_affinity_state, read_assignments, state_lines,
-                                        validate_affinity_state, write_affinity_state)
-from sparkmine.sources.files import load_table, read_text_lines
+from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state_files, read_assignments,
+                                        state_lines, validate_affinity_state, write_affinity_state)
+from sparkmine.sources.files import load_table
 from sparkmine.sources.orders import read_facts, read_lookup
-from sparkmine.sources.series import read_series
+from sparkmine.sources.series import read_series, read_series_files
 from sparkmine.session import cut_lineage, work_folder
 
 SERIES_LENGTH = 30
@@ -127,8 +127,7 @@ def run_cluster_price_series(spark: SparkSession, input_path: str, output: str,
 
     A line's position is its series id. Rejected lines go to ``<output>.rejected``.
     """
-    lines = read_text_lines(spark, input_path).select(F.col("ordinal").alias("series_no"), "line")
-    parsed = read_series(lines, length)
+    parsed = read_series_files(spark, input_path, length)
     out = cluster_rebased(ser.rebase_series(parsed.rows, length, validate=False), rounds, 0.5, preference)
     out = out.select("series_id", "exemplar_id",
                      F.concat_ws(" ", F.col("series_id").cast("string"),
@@ -191,8 +190,7 @@ def run_build_similarity_state(spark: SparkSession, input_path: str, state_path:
 
     Rejected lines go to ``<state_path>.rejected``.
     """
-    lines = read_text_lines(spark, input_path).select(F.col("ordinal").alias("series_no"), "line")
-    parsed = read_series(lines, length)
+    parsed = read_series_files(spark, input_path, length)
     cells = cut_lineage(similarity_state(parsed.rows, length))
     write_affinity_state(cells, state_path)
     parsed.rejected.write.mode("overwrite").parquet(state_path.rstrip("/") + ".rejected")
@@ -216,8 +214,7 @@ def validate_affinity_state_job(spark: SparkSession, tables_dir: str) -> DataFra
 def write_affinity_state_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_folder(spark, "state")
     write_affinity_state(state(spark, tables_dir), path)
-    return state_lines(read_affinity_state(
-        read_text_lines(spark, path).select(F.col("ordinal").alias("line_no"), "line")))
+    return state_lines(read_affinity_state_files(spark, path))
 
 
 def row_top2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,8 +292,7 @@ def run_affinity_rounds(spark: SparkSession, rounds: int, state_dir: str, result
     ``<result_dir>/assignments``, replacing earlier output. The input state
     folder is only read.
     """
-    lines = read_text_lines(spark, state_dir).select(F.col("ordinal").alias("line_no"), "line")
-    final = ap.affinity_propagation(read_affinity_state(lines), rounds, damping)
+    final = ap.affinity_propagation(read_affinity_state_files(spark, state_dir), rounds, damping)
     write_affinity_state(final, result_dir.rstrip("/") + "/state")
     out = _assignment_lines(ap.assign_exemplars(final))
     out.orderBy("i").select(F.col("export_line").alias("value")).write.mode("overwrite").text(

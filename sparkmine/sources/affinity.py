@@ -7,7 +7,7 @@ Assignment layout: ``member exemplar``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import DECIMAL_PATTERN, double_text, strip_final_cr
@@ -106,3 +106,18 @@ def read_assignments(lines: DataFrame, line_no_col: str = "line_no", line_col: s
         F.raise_error(F.concat(F.lit("malformed assignment line "), F.col(line_no_col).cast("string"))))
     return lines.select(parts.alias("_p")).select(
         F.col("_p")[0].cast("bigint").alias("series_id"), F.col("_p")[1].cast("bigint").alias("exemplar_id"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    from sparkmine.sources.files import read_text_lines
+    return read_text_lines(spark, path).select(F.col("ordinal").alias("line_no"), "line")
+
+
+def read_affinity_state_files(spark: SparkSession, path: str) -> DataFrame:
+    """A saved state folder as cells ``i, k, a, s, r``."""
+    return read_affinity_state(_numbered_lines(spark, path))
+
+
+def read_assignment_files(spark: SparkSession, path: str) -> DataFrame:
+    """``member exemplar`` text files as ``series_id, exemplar_id``."""
+    return read_assignments(_numbered_lines(spark, path))

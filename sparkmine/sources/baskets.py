@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import strip_final_cr
@@ -23,3 +23,9 @@ def read_baskets(basket_lines: DataFrame, id_col: str = "basket_no", line_col: s
         F.col(id_col).alias("basket_id"),
         F.coalesce(basket_items(F.col(line_col)), F.array().cast("array<string>")).alias("items"),
     )
+
+
+def read_basket_files(spark: SparkSession, path: str) -> DataFrame:
+    """Basket text files: every line is a basket, its position the basket id."""
+    from sparkmine.sources.files import read_text_lines
+    return read_baskets(read_text_lines(spark, path).select(F.col("ordinal").alias("basket_no"), "line"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import strip_final_cr, trailing_fields_dropped
@@ -76,3 +76,17 @@ def read_lookup(product_lines: DataFrame, ordinal_col: str = "ordinal", line_col
     )
     rejected = parsed.where(F.col("reason").isNotNull()).select("ordinal", "reason", "line")
     return Parsed(rows, rejected)
+
+
+def read_fact_files(spark: SparkSession, path: str) -> Parsed:
+    """Fact text files: a line's position over all files (in path order) is its line id."""
+    from sparkmine.sources.files import read_text_lines
+    lines = read_text_lines(spark, path).select(F.col("ordinal").alias("line_id"), "line",
+                                                F.col("file_path").alias("source_file"))
+    return read_facts(lines, keep=("source_file",), dedupe=False)
+
+
+def read_lookup_files(spark: SparkSession, path: str) -> Parsed:
+    """Lookup text files: a line's position over all files is its ordinal."""
+    from sparkmine.sources.files import read_text_lines
+    return read_lookup(read_text_lines(spark, path).select("ordinal", "line"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.text import DECIMAL_PATTERN, strip_final_cr
@@ -38,3 +38,10 @@ def read_series(price_lines: DataFrame, length: int = 30, id_col: str = "series_
     rows = parsed.where(F.col("reason").isNull()).select("series_id", F.col("_v").alias("values"))
     rejected = parsed.where(F.col("reason").isNotNull()).select("series_id", "reason", "line")
     return Parsed(rows, rejected)
+
+
+def read_series_files(spark: SparkSession, path: str, length: int = 30) -> Parsed:
+    """Price text files: a line's position over all files is its series id."""
+    from sparkmine.sources.files import read_text_lines
+    lines = read_text_lines(spark, path).select(F.col("ordinal").alias("series_no"), "line")
+    return read_series(lines, length)

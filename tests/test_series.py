@@ -221,3 +221,42 @@ def test_clustering_pipeline_zero_rounds_and_stability(spark, sf001):
     assert all(r["export_line"] == f"{r['series_id']} {r['exemplar_id']}" for r in out)
     stable = jobs.affinity_until_stable_job(spark, sf001, stable=3, max_rounds=40).collect()
     assert len({r["rounds"] for r in stable}) == 1
+
+
+def test_text_entry_points_never_touch_their_input(spark, scratch):
+    prices = os.path.join(scratch, "prices")
+    os.makedirs(prices)
+    rnd = random.Random(5)
+    shapes = [[1 + 0.1 * t for t in range(30)], [3 - 0.05 * t for t in range(30)]]
+    lines = []
+    for j in range(12):
+        base = shapes[j % 2]
+        lines.append(" ".join(f"{(10 + j) * v * (1 + rnd.uniform(-0.01, 0.01)):.4f}" for v in base))
+    lines.append("0 " + " ".join(["1"] * 29))  # made-up bad line: zero first price
+    with open(os.path.join(prices, "p.txt"), "w") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    state = os.path.join(scratch, "state")
+    cells = jobs.run_build_similarity_state(spark, prices, state)
+    assert cells.count() == 12 * 12
+    rejected = spark.read.parquet(state + ".rejected").collect()
+    assert [(r["series_id"], r["reason"]) for r in rejected] == [(12, "zero_base")]
+    before = sorted(os.listdir(state))
+    snapshot = {p: open(os.path.join(state, p), "rb").read() for p in before if p.startswith("part-")}
+    result = os.path.join(scratch, "result")
+    out = jobs.run_affinity_rounds(spark, 10, state, result).collect()
+    assert sorted(os.listdir(state)) == before
+    assert all(open(os.path.join(state, p), "rb").read() == b for p, b in snapshot.items())
+    written = sorted(r[0] for r in spark.read.text(os.path.join(result, "assignments")).collect())
+    assert written == sorted(r["export_line"] for r in out)
+    clustered = os.path.join(scratch, "clusters")
+    direct = jobs.run_cluster_price_series(spark, prices, clustered).collect()
+    by_pos = {r["i"]: r["exemplar"] for r in out}
+    # state positions 0..11 are series 0..11 here, so both routes agree
+    assert {r["series_id"]: r["exemplar_id"] for r in direct} == by_pos
+    assert len({r["exemplar_id"] for r in direct}) >= 2
+
+
+def test_no_sentinel_for_very_negative_scores(spark):
+    s = [[-1e12, -2e12], [-3e12, -1e12]]
+    top = {r["i"]: (r["max1"], r["max2"], r["argmax"]) for r in ap.row_top2(_state(spark, s)).collect()}
+    assert top == {0: (-1e12, -2e12, 0), 1: (-1e12, -3e12, 1)}
