@@ -5,8 +5,9 @@ One round is a responsibility update (needs each row's best and second-best
 positive responsibilities and its diagonal). Both summaries are grouped
 aggregates that combine map-side into one row per matrix row or column -
 N rows for an N x N state - and are joined back by broadcast when their
-measured size allows, so the N^2 cells are never shuffled. Each round ends
-as a reliable checkpoint so the plan does not grow with the round count.
+measured size allows, so the N^2 cells are never shuffled. Each round's state
+is written as a Parquet table in the shared checkpoint folder, so the plan
+does not grow with the round count and a run can resume after a failure.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.sizing import broadcast_if_few
-from sparkmine.session import cut_lineage
+from sparkmine.session import work_folder
+from sparkmine.sources import snapshots
 
 STATE_COLS = ["i", "k", "s", "a", "r"]
 
@@ -85,24 +87,63 @@ def affinity_round(state: DataFrame, damping: float = 0.5, n_rows: int | None =
     return update_availability(with_r, damping, n_rows).select(*STATE_COLS)
 
 
+# Target number of state cells per partition; a round touches every cell four times.
+CELLS_PER_PARTITION = 250_000
+
+
+def spread(state: DataFrame, n_rows: int) -> DataFrame:
+    """Hash-partition the state by row over enough partitions for its N x N cells.
+
+    The count follows the data (one partition per ``CELLS_PER_PARTITION``
+    cells) and never drops below the cluster's parallelism, so a small matrix
+    built from a few coalesced partitions still uses every core.
+    """
+    spark = state.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(2 * cores, -(-n_rows * n_rows // CELLS_PER_PARTITION))
+    return state.repartition(parts, "i")
+
+
 def state_rows(state: DataFrame) -> int:
     """Number of matrix rows, which sizes the per-row and per-column summaries."""
     return state.select("i").distinct().count()
 
 
-def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.5) -> DataFrame:
+def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.5,
+                         run_dir: str | None = None, keep_rounds: bool = False) -> DataFrame:
     """``rounds`` rounds with no convergence test; messages are taken as given.
 
-    Each round's state is written as a reliable checkpoint, which cuts the
-    lineage: the plan stays one round deep and a lost executor costs at most
-    one round. (Keeping rounds cached between checkpoints was tried and was
-    far slower, since every round's plan then nests all earlier ones.)
+    Every round's state is written as a Parquet version under ``run_dir`` (a
+    new folder under the checkpoint root by default); version 0 is the
+    starting state. This cuts the lineage each round, lets later scans read
+    only the columns they need, and makes the run resumable: called again with
+    the same ``run_dir`` it continues from the newest complete version, and a
+    version cut off mid-write is ignored. Unless ``keep_rounds`` is set,
+    versions this call wrote are removed once superseded. The input is never
+    modified.
     """
-    n_rows = state_rows(state)
-    current = cut_lineage(state.select(*STATE_COLS))
-    for _ in range(rounds):
-        current = cut_lineage(affinity_round(current, damping, n_rows))
-    return current
+    spark = state.sparkSession
+    run_dir = run_dir or work_folder(spark, "affinity")
+    done = [v for v in snapshots.complete_versions(spark, run_dir) if v <= rounds]
+    written: list[int] = []
+    if done:
+        t = done[-1]
+        current = spark.read.parquet(snapshots.version_path(run_dir, t))
+        n_rows = state_rows(current)
+    else:
+        t = 0
+        n_rows = state_rows(state)
+        current = snapshots.commit(spread(state.select(*STATE_COLS), n_rows), run_dir, 0)
+        written.append(0)
+    while t < rounds:
+        t += 1
+        current = snapshots.commit(affinity_round(current, damping, n_rows), run_dir, t)
+        if not keep_rounds:
+            for v in written:
+                snapshots.drop_version(spark, run_dir, v)
+            written = []
+        written.append(t)
+    return current.select(*STATE_COLS)
 
 
 def assign_exemplars(state: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -122,15 +163,18 @@ def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
 
     Stops after the first round R whose assignment equals those of the
     ``stable`` rounds before it, or at ``max_rounds``. After each round one job
-    compares the assignments of the new and the previous checkpointed state
-    (N rows each, joined on the row); no assignment leaves the cluster.
+    compares the assignments of the new and the previous state (N rows each,
+    joined on the row); no assignment leaves the cluster. Round states are
+    Parquet versions in a new folder under the checkpoint root.
     """
+    spark = state.sparkSession
+    run_dir = work_folder(spark, "affinity")
     n_rows = state_rows(state)
-    previous = cut_lineage(state.select(*STATE_COLS))
+    previous = snapshots.commit(spread(state.select(*STATE_COLS), n_rows), run_dir, 0)
     unchanged = 0
     rounds = 0
     while rounds < max_rounds:
-        current = cut_lineage(affinity_round(previous, damping, n_rows))
+        current = snapshots.commit(affinity_round(previous, damping, n_rows), run_dir, rounds + 1)
         rounds += 1
         if rounds > 1:
             before = assign_exemplars(previous, n_rows).withColumnRenamed("exemplar", "_before")
@@ -138,7 +182,9 @@ def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
             changed = (now.join(before, "i", "full")
                        .where(~F.col("exemplar").eqNullSafe(F.col("_before"))).limit(1).count())
             unchanged = 0 if changed else unchanged + 1
+        if rounds > 1:
+            snapshots.drop_version(spark, run_dir, rounds - 2)
         previous = current
         if unchanged >= stable:
             break
-    return previous, rounds
+    return previous.select(*STATE_COLS), rounds

@@ -22,7 +22,7 @@ from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state
 from sparkmine.sources.files import load_table
 from sparkmine.sources.orders import read_facts, read_lookup
 from sparkmine.sources.series import read_series, read_series_files
-from sparkmine.session import cut_lineage, work_folder
+from sparkmine.session import cut_lineage, materialize, work_folder
 
 SERIES_LENGTH = 30
 
@@ -49,9 +49,9 @@ class SeriesPairs:
     """Rebased series and their pairwise DTW distances, each materialised once."""
 
     def __init__(self, series: DataFrame):
-        self.series = cut_lineage(series)
+        self.series = materialize(series, "series")
         self.n = self.series.count()
-        self.pairs = cut_lineage(ser.dtw_pairs(self.series, n_series=self.n))
+        self.pairs = materialize(ser.dtw_pairs(self.series, n_series=self.n), "pairs")
 
     def preference(self, rule: str = "median") -> float:
         return ser.median_preference(self.pairs, self.n, rule)
@@ -251,22 +251,14 @@ def affinity_until_stable_job(spark: SparkSession, tables_dir: str, stable: int
 
 
 def run_rounds_resumable(start: DataFrame, run_dir: str, rounds: int, damping: float = 0.5) -> DataFrame:
-    """Affinity propagation that saves the whole state after every round.
+    """Affinity propagation that keeps the whole state of every round under ``run_dir``.
 
-    Round ``t`` is stored as version ``t`` under ``run_dir``; only versions whose
-    write completed count. A restart continues from the newest complete round,
-    so stopping after any round (or during one) and rerunning gives the same
-    final state as an uninterrupted run. The input is never modified.
+    Round ``t`` is stored as version ``t``; only versions whose write completed
+    count. A restart continues from the newest complete round, so stopping
+    after any round (or during one) and rerunning gives the same final state as
+    an uninterrupted run. The input is never modified.
     """
-    spark = start.sparkSession
-    done = [v for v in snapshots.complete_versions(spark, run_dir) if v <= rounds]
-    t = done[-1] if done else 0
-    current = spark.read.parquet(snapshots.version_path(run_dir, t)) if t else start.select(*ap.STATE_COLS)
-    n_rows = ap.state_rows(current)
-    while t < rounds:
-        t += 1
-        current = snapshots.commit(ap.affinity_round(current, damping, n_rows), run_dir, t)
-    return current.select(*ap.STATE_COLS)
+    return ap.affinity_propagation(start, rounds, damping, run_dir=run_dir, keep_rounds=True)
 
 
 def resume_affinity_rounds_job(spark: SparkSession, tables_dir: str, rounds: int = 10,
