@@ -95,12 +95,15 @@ def spread(state: DataFrame, n_rows: int) -> DataFrame:
     """Hash-partition the state by row over enough partitions for its N x N cells.
 
     The count follows the data (one partition per ``CELLS_PER_PARTITION``
-    cells) and never drops below the cluster's parallelism, so a small matrix
-    built from a few coalesced partitions still uses every core.
+    cells) and, once there are at least 50,000 cells per core, never drops
+    below the cluster's parallelism, so a matrix built from a few coalesced
+    partitions still uses every core while a tiny one is not split into
+    near-empty tasks.
     """
     spark = state.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    parts = max(2 * cores, -(-n_rows * n_rows // CELLS_PER_PARTITION))
+    cells = n_rows * n_rows
+    parts = max(-(-cells // CELLS_PER_PARTITION), min(2 * cores, -(-cells // 50_000)), 1)
     return state.repartition(parts, "i")
 
 

@@ -80,8 +80,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, n: int | None = No
     if c > n:
         return _with_support(baskets.select("items", F.lit(0).alias("freq")).limit(0), n)
     fp = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
+    # conditional trees are mined in this many partitions; a small input file
+    # would otherwise leave them all in one task
+    fp = fp.setNumPartitions(partitions or max(baskets.rdd.getNumPartitions(),
+                                               baskets.sparkSession.sparkContext.defaultParallelism))
     model = fp.fit(baskets.select("items"))
     found = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq").where(F.col("freq") >= c)
     return _with_support(found, n)

@@ -61,7 +61,7 @@ def rebase_series(series: DataFrame, length: int | None = None, validate: bool =
                          F.transform("values", lambda x: F.try_divide(x - first, first)).alias("values"))
 
 
-def dtw_pairs(series: DataFrame, block_size: int = 64, n_series: int | None = None) -> DataFrame:
+def dtw_pairs(series: DataFrame, block_size: int = 128, n_series: int | None = None) -> DataFrame:
     """Exact DTW distance for every pair of series, once with ``i < k``."""
     n = series.count() if n_series is None else n_series
     blocks = max(1, math.ceil(n / block_size))
@@ -70,7 +70,13 @@ def dtw_pairs(series: DataFrame, block_size: int = 64, n_series: int | None = No
     copies = (tagged.withColumn("_h", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
               .withColumn("g1", F.least("blk", "_h")).withColumn("g2", F.greatest("blk", "_h"))
               .drop("_h"))
-    return copies.groupBy("g1", "g2").applyInPandas(kernels.block_pair_distances, PAIRS_SCHEMA)
+    # The copied series are few bytes but carry all the work, so the shuffle is
+    # sized by the number of block pairs, not by its bytes (adaptive execution
+    # would otherwise fold it into a single task).
+    groups = blocks * (blocks + 1) // 2
+    parts = max(1, min(groups, 4 * series.sparkSession.sparkContext.defaultParallelism))
+    return (copies.repartition(parts, "g1", "g2")
+            .groupBy("g1", "g2").applyInPandas(kernels.block_pair_distances, PAIRS_SCHEMA))
 
 
 @pandas_udf(DoubleType())
@@ -144,8 +150,10 @@ def nearest_exemplar(series: DataFrame, exemplars: DataFrame, chunk_rows: int =
     chunks = max(1, math.ceil(n_ex / chunk_rows))
     ex = exemplars.select(F.col("series_id").alias("ex_id"), F.col("values").alias("ex_values"),
                           F.pmod(F.xxhash64("series_id"), F.lit(chunks)).alias("_c"))
-    sv = series.select("series_id", "values",
-                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint"))).alias("_c"))
+    parts = 4 * series.sparkSession.sparkContext.defaultParallelism
+    sv = (series.repartition(parts, "series_id")
+          .select("series_id", "values",
+                  F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint"))).alias("_c")))
     scored = sv.join(ex, "_c").select("series_id", "ex_id", dtw_distance("values", "ex_values").alias("d"))
     best = scored.groupBy("series_id").agg(F.min(F.struct("d", "ex_id")).alias("_b"))
     return best.select("series_id", F.col("_b.ex_id").alias("nearest_id"), F.col("_b.d").alias("distance"))

@@ -61,6 +61,29 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Scans smaller than this stay as they are even when they fill few partitions.
+SPREAD_MIN_BYTES = 1024 * 1024
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a tables folder (``<dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table of a tables folder (``<dir>/<name>.parquet``).
+
+    See :func:`spread_scan` for how a table stored as one large row group is
+    spread over the cores.
+    """
+    return spread_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it reads into fewer partitions.
+
+    A big input is read in many splits and is returned unchanged; a single
+    large file or row group would otherwise run every following narrow stage
+    (tokenising, parsing, exploding) in one task. Filters and column pruning
+    still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size >= min_bytes else df
