@@ -23,7 +23,7 @@ DEFAULT_THRESHOLDS = (0.2, 0.1, 0.05, 0.03, 0.02)
 
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_baskets(load_table(spark, tables_dir, "basket_lines"))
+    return read_baskets(load_table(spark, tables_dir, "basket_lines", spread=True))
 
 
 def read_baskets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def order_baskets(spark: SparkSession, tables_dir: str, attribute: str) -> DataF
     """
     part = load_table(spark, tables_dir, "part").select(F.col("p_partkey").alias("l_partkey"),
                                                         F.col(attribute).alias("_item"))
-    items = load_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_partkey")
+    items = load_table(spark, tables_dir, "lineitem", spread=True).select("l_orderkey", "l_partkey")
     joined = items.join(broadcast_if_small(part, ["_item"]), "l_partkey", "left")
     return joined.groupBy("l_orderkey").agg(
         F.array_sort(F.collect_set("_item")).alias("items")).withColumnRenamed("l_orderkey", "basket_id")

@@ -65,13 +65,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 SPREAD_MIN_BYTES = 1024 * 1024
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One Parquet table of a tables folder (``<dir>/<name>.parquet``).
 
-    See :func:`spread_scan` for how a table stored as one large row group is
-    spread over the cores.
+    With ``spread``, a table read into fewer partitions than there are cores
+    is spread over them first (see :func:`spread_scan`); jobs whose first
+    stage is heavy and narrow, such as tokenising, ask for it.
     """
-    return spread_scan(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_scan(df) if spread else df
 
 
 def spread_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
