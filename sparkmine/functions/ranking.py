@@ -41,16 +41,18 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx",
 
 
 def values_at_ranks(df: DataFrame, value_col: str, ranks: list[int],
-                    gather_limit: int = 200_000, accuracy: int = 10_000) -> list[float]:
+                    gather_limit: int = 200_000, accuracy: int = 10_000,
+                    total: int | None = None) -> list[float]:
     """Exact values at the given 0-based ranks of ``value_col`` in ascending order.
 
     Approximate quantiles bracket the wanted ranks; counting below and inside
     the bracket pins the ranks down, and the bracket is narrowed until at most
     ``gather_limit`` values fall inside it. Only those few values ever reach
-    the driver. Nulls are ignored.
+    the driver. Nulls are ignored; ``total``, the number of non-null values,
+    saves a pass when the caller knows it.
     """
     vals = df.select(F.col(value_col).alias("v")).where(F.col("v").isNotNull())
-    total = vals.count()
+    total = vals.count() if total is None else total
     if any(r < 0 or r >= total for r in ranks):
         raise ValueError(f"rank out of range for {total} values")
     lo, hi = None, None          # current bracket (inclusive), None = open
@@ -108,10 +110,10 @@ def _value_at_rank_by_counts(vals: DataFrame, rank: int) -> float:
     return hit[0]["v"]
 
 
-def exact_median(df: DataFrame, value_col: str) -> float:
+def exact_median(df: DataFrame, value_col: str, total: int | None = None) -> float:
     """The true median (mean of the two middle values for an even count)."""
-    n = df.where(F.col(value_col).isNotNull()).count()
+    n = df.where(F.col(value_col).isNotNull()).count() if total is None else total
     if n == 0:
         raise ValueError("median of no values")
-    a, b = values_at_ranks(df, value_col, [(n - 1) // 2, n // 2])
+    a, b = values_at_ranks(df, value_col, [(n - 1) // 2, n // 2], total=n)
     return (a + b) / 2.0

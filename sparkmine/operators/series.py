@@ -99,14 +99,14 @@ def median_preference(pairs: DataFrame, n_series: int, rule: str = "median") ->
     number of series is odd, as the original script did.
     """
     sims = pairs.select((-F.col("distance")).alias("s"))
+    m = n_series * (n_series - 1) // 2
     if rule == "median":
-        return exact_median(sims, "s")
+        return exact_median(sims, "s", total=m)
     if rule != "upper_if_odd":
         raise ValueError(f"unknown rule {rule!r}")
-    m = n_series * (n_series - 1) // 2
     if n_series % 2 == 0:
-        return exact_median(sims, "s")
-    return values_at_ranks(sims, "s", [m // 2])[0]
+        return exact_median(sims, "s", total=m)
+    return values_at_ranks(sims, "s", [m // 2], total=m)[0]
 
 
 def approx_median_preference(pairs: DataFrame, error: float = 0.001) -> DataFrame:
