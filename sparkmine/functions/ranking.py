@@ -40,6 +40,29 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx",
     return tagged.withColumn(name, offset_of + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).drop("_mid")
 
 
+def running_total_before(df: DataFrame, order: list[Column], value_col: str, name: str,
+                         partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``value_col`` over all rows before this one in ``order``.
+
+    Rows are range-partitioned and checkpointed; each partition's total becomes
+    an offset (a handful of numbers on the driver), and the running sum within
+    a partition is a window over that partition only.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_pid").agg(F.sum(value_col)).collect())
+    offsets, running = [], 0
+    for pid in range(max(totals) + 1 if totals else 1):
+        offsets.append(running)
+        running += int(totals.get(pid) or 0)
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offset_of = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    return ranged.withColumn(name, offset_of + F.coalesce(F.sum(value_col).over(within), F.lit(0))).drop("_pid")
+
+
 def values_at_ranks(df: DataFrame, value_col: str, ranks: list[int],
                     gather_limit: int = 200_000, accuracy: int = 10_000,
                     total: int | None = None) -> list[float]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmine.functions.ranking import running_total_before
 from sparkmine.functions.sizing import broadcast_if_few
 
 
@@ -44,8 +45,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     files = splits.groupBy("_uri").agg(F.sum("_n").alias("_file_rows"))
-    earlier = Window.orderBy("_uri").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("_file_offset", F.coalesce(F.sum("_file_rows").over(earlier), F.lit(0)))
+    files = running_total_before(files, [F.col("_uri")], "_file_rows", "_file_offset")
     splits = splits.join(files.select("_uri", "_file_offset"), "_uri")
     # One summary row per split: about one per 128 MB of input.
     n_splits = splits.count()

@@ -46,3 +46,21 @@ def test_dtw_symmetric_nonnegative_and_zero_on_equal(x, data):
     assert d_xy >= 0
     assert abs(d_xy - d_yx) <= 1e-9 * max(1.0, abs(d_xy))
     assert dtw_batch(a, a)[0] == 0.0
+
+
+def test_ranking_helpers_equal_brute_force(spark):
+    import random
+    from pyspark.sql import functions as F
+    from sparkmine.functions.ranking import consecutive_index, running_total_before
+    rnd = random.Random(2)
+    rows = [(f"k{rnd.randint(0, 10**6):07d}-{i}", rnd.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, n long").repartition(5)
+    ordered = sorted(rows)
+    got = {r["key"]: r["pos"] for r in consecutive_index(df, [F.col("key").asc()], "pos", start=1).collect()}
+    assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
+    before, running = {}, 0
+    for k, n in ordered:
+        before[k] = running
+        running += n
+    got = {r["key"]: r["t"] for r in running_total_before(df, [F.col("key")], "n", "t", partitions=7).collect()}
+    assert got == before
