@@ -96,7 +96,7 @@ def median_preference(pairs: DataFrame, n_series: int, rule: str = "median") ->
 
     Every pair counts in both orders, which leaves the median unchanged, so the
     pairs are used once. 'upper_if_odd' takes the upper middle value when the
-    number of series is odd, as the original script did.
+    number of series is odd and the true median otherwise.
     """
     sims = pairs.select((-F.col("distance")).alias("s"))
     m = n_series * (n_series - 1) // 2
