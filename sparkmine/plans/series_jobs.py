@@ -16,7 +16,6 @@ from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.operators import affinity as ap
 from sparkmine.operators import clusters as cl
 from sparkmine.operators import series as ser
-from sparkmine.sources import snapshots
 from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state_files, read_assignments,
                                         state_lines, validate_affinity_state, write_affinity_state)
 from sparkmine.sources.files import load_table
