@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution with skew-join splitting,
-# UTC session time and Arrow batches for the few Python stages.
+# UTC session time, Arrow batches for the few Python stages, and removal of
+# reliable checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
