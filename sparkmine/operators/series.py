@@ -74,7 +74,7 @@ def dtw_pairs(series: DataFrame, block_size: int = 128, n_series: int | None = N
     # sized by the number of block pairs, not by its bytes (adaptive execution
     # would otherwise fold it into a single task).
     groups = blocks * (blocks + 1) // 2
-    parts = max(1, min(groups, 4 * series.sparkSession.sparkContext.defaultParallelism))
+    parts = max(1, min(groups, 16 * series.sparkSession.sparkContext.defaultParallelism))
     return (copies.repartition(parts, "g1", "g2")
             .groupBy("g1", "g2").applyInPandas(kernels.block_pair_distances, PAIRS_SCHEMA))
 
