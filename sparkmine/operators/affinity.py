@@ -5,7 +5,8 @@ One round is a responsibility update (needs each row's best and second-best
 positive responsibilities and its diagonal). Both summaries are grouped
 aggregates that combine map-side into one row per matrix row or column -
 N rows for an N x N state - and are joined back by broadcast when their
-measured size allows, so the N^2 cells are never shuffled. Each round's state
+measured size allows, so after one initial spread by row (see :func:`spread`)
+the N^2 cells are never shuffled again. Each round's state
 is written as a Parquet table in the shared checkpoint folder, so the plan
 does not grow with the round count and a run can resume after a failure.
 """
