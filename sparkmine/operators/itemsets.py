@@ -137,7 +137,7 @@ def _candidates_by_shared_subsets(sets: DataFrame) -> DataFrame:
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = None,
-                    item_freq: DataFrame | None = None) -> DataFrame:
+                    item_freq: DataFrame | None = None, item_freq_checked: bool = False) -> DataFrame:
     """Count the baskets holding every item of each candidate, zeros included.
 
     Each candidate is keyed by its rarest item; baskets are joined on that item
@@ -148,7 +148,10 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = N
     item_freq = distinct_items(baskets) if item_freq is None else item_freq
     cand = candidates.select("items").distinct()
     exploded = cand.select("items", F.explode("items").alias("item"))
-    keyed = (exploded.join(broadcast_if_small(item_freq.select("item", "freq"), ["item"]), "item")
+    freq_side = item_freq.select("item", "freq")
+    if not item_freq_checked:
+        freq_side = broadcast_if_small(freq_side, ["item"])
+    keyed = (exploded.join(freq_side, "item")
              .groupBy("items").agg(F.min(F.struct("freq", "item")).alias("_k"))
              .select("items", F.col("_k.item").alias("key_item")))
     key_items = keyed.select(F.col("key_item").alias("item")).distinct()
@@ -174,6 +177,7 @@ def itemset_levels(baskets: DataFrame, min_support: float, n: int | None = None)
     baskets = cut_lineage(baskets.select("items"))
     freq_items = cut_lineage(distinct_items(baskets))
     n_items = freq_items.count()
+    freq_side = broadcast_if_small(freq_items, ["item"])
     level = cut_lineage(freq_items.where(F.col("freq") >= c).select(F.array("item").alias("items"), "freq"))
     rows = []
     n_freq = level.count()
@@ -184,7 +188,7 @@ def itemset_levels(baskets: DataFrame, min_support: float, n: int | None = None)
         cands = cut_lineage(candidate_itemsets(prev))
         n_cand = cands.count()
         if n_cand:
-            counted = itemset_support(baskets, cands, n, freq_items)
+            counted = itemset_support(baskets, cands, n, freq_side, item_freq_checked=True)
             nxt = cut_lineage(counted.where(F.col("freq") >= c).select("items", "freq"))
         else:
             nxt = prev.limit(0)
