@@ -82,3 +82,20 @@ def test_join_never_adds_rows(spark, sf001):
     assert joined.count() == joined.select("line_id").distinct().count()
     assert joined.count() + jobs.unmatched_order_lines_job(spark, sf001).count() == \
         jobs.read_facts_job(spark, sf001).count()
+
+
+def test_large_lookup_falls_back_to_shuffle_join(spark, sf001, monkeypatch):
+    from sparkmine.functions import sizing
+    want = jobs.lookup_join_job(spark, sf001).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    original = sizing.broadcast_if_small
+    monkeypatch.setattr("sparkmine.operators.joins.broadcast_if_small",
+                        lambda df, cols=None, max_bytes=0: original(df, cols, max_bytes=0))
+    try:
+        df = jobs.lookup_join_job(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        assert "BroadcastHashJoin" not in plan
+        assert_same_rows(df, want)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
