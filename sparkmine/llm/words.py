@@ -64,10 +64,13 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray,
-               word_byte: np.ndarray = _WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = _WORD_BYTE,
+               prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hashes, bounds, starts)``: the word hashes of all texts in order, the n + 1 offsets
-    of each text's words among them, and the byte position where each word starts."""
+    of each text's words among them, and the byte position where each word starts.
+
+    With ``prefixes``, ``hashes`` has a column for the word and one for each of its first
+    so many bytes, 0 where the word is no longer than that."""
     global _POWERS
     inside = word_byte[data]
     start = inside.copy()
@@ -77,15 +80,20 @@ def hash_words(data: np.ndarray, offsets: np.ndarray,
     starts = np.flatnonzero(start)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), bounds, starts
+        return np.zeros((0, 1 + len(prefixes)) if prefixes else 0, np.uint64), bounds, starts
     letters = data[inside]
     first = np.flatnonzero(start[inside])
     lengths = np.diff(first, append=len(letters))
     if lengths.max() > len(_POWERS):
         _POWERS = _powers(int(lengths.max()))
     place = np.arange(len(letters)) - np.repeat(first, lengths)
-    sums = np.add.reduceat(_BYTE_VALUE[letters] * _POWERS[place], first)
-    return mix(sums + lengths.astype(np.uint64)), bounds, starts
+    values = _BYTE_VALUE[letters] * _POWERS[place]
+    whole = mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
+    if not prefixes:
+        return whole, bounds, starts
+    starts_of = [np.where(lengths > k, mix(np.add.reduceat(np.where(place < k, values, 0), first) - np.uint64(k)), 0)
+                 for k in prefixes]
+    return np.column_stack([whole, *starts_of]), bounds, starts
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
