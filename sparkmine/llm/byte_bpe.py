@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.text_chunks import MAX_REMEMBERED, ChunkEncoder, in_runs
+from sparkmine.llm.text_chunks import MAX_REMEMBERED, ChunkEncoder, in_runs, result_schema
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -117,8 +117,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                 at += len(run)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encode, result_schema(docs, id_col, "ids array<int>")).withColumnRenamed("id", id_col)
 
 
 def decode_ids(ids: DataFrame, ranks_file: str, ids_col: str = "ids") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.language_id import is_held_out
+from sparkmine.llm.text_chunks import result_schema
 from sparkmine.llm.words import chunks, hash_words
 from sparkmine.session import materialize
 
@@ -258,10 +259,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                  pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), pa.array(rare.view(np.int64)))],
                 ["id", "n_tokens", "n_known", "logs", "score", "rare"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scored = materialize(rows.mapInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>"), "scored-texts")
+        score, result_schema(docs, id_col, "n_tokens long, n_known long, logs double, score double, rare array<long>")), "scored-texts")
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     own_logs = (scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key", "left")
                 .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("own"), F.count("n").alias("met")))

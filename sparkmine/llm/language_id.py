@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.text_chunks import in_runs
+from sparkmine.llm.text_chunks import in_runs, result_schema
 
 UNDETERMINED = "und"
 
@@ -190,8 +190,7 @@ def identify_languages(docs: DataFrame, references: dict[str, list[str]], id_col
                 at += len(run)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = rows.mapInArrow(identify, f"id {kind}, lang_pred string, score double, bits_per_letter double")
+    found = rows.mapInArrow(identify, result_schema(docs, id_col, "lang_pred string, score double, bits_per_letter double"))
     return found.withColumnRenamed("id", id_col)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkmine.llm.text_chunks import ChunkEncoder, in_runs
+from sparkmine.llm.text_chunks import ChunkEncoder, in_runs, result_schema
 from sparkmine.session import materialize
 
 # Documents packed together. Groups of this size waste well under one percent of their sequences.
@@ -68,8 +68,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                  *map(pa.array, columns[1:])], ["id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    cut_rows = rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    cut_rows = rows.mapInArrow(cut, result_schema(docs, id_col, "piece int, start long, length long, ids_crc32 long"))
     return cut_rows.withColumnRenamed("id", id_col)
 
 

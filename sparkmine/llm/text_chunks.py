@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
@@ -43,6 +45,11 @@ class ChunkEncoder:
         return [np.array(list(head), "<u4").tobytes() + b"".join(map(of, chunks[1:])) for head, chunks in zip(heads, cut)]
 
 
+def result_schema(docs: DataFrame, id_col: str, columns: str) -> StructType:
+    """A column ``id`` of the type of ``id_col``, then ``columns`` (as in SQL)."""
+    return StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(columns)])
+
+
 def in_runs(texts: pa.Array, limit: int = 4 << 20) -> Iterable[list[str]]:
     """The texts (null as empty) in lists of about ``limit`` characters."""
     run, held = [], 0

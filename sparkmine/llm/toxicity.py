@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.language_id import is_held_out
+from sparkmine.llm.text_chunks import result_schema
 from sparkmine.llm.words import byte_classes, chunks, hash_words
 
 # Labelled documents to learn from, picked by a hash of their id.
 TRAINING_ROWS = 20_000
 # Words and word starts that the model may weigh, the most telling ones first.
 MAX_FEATURES = 5_000
+# Of the documents with a telling feature, at least this share is toxic.
+PURITY = 0.5
 
 PREFIXES = (4, 5, 6)
 _LETTERS = byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -138,7 +141,7 @@ def learn(labelled: DataFrame) -> Model:
     n = F.col("t") + F.col("c")
     gain = (F.col("t") * F.log(F.col("t") / n / share)
             + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / n / (1 - share))).otherwise(0.0))
-    frequent = counts.where(n >= 3).select("key", F.when(F.col("t") / n > share, gain).otherwise(0.0).alias("gain")).cache()
+    frequent = counts.where(n >= 3).select("key", F.when(F.col("t") / n >= PURITY, gain).otherwise(0.0).alias("gain")).cache()
     chance = np.log(max(2, frequent.count()))
     best = frequent.where(F.col("gain") > chance).orderBy(F.desc("gain"), "key").limit(MAX_FEATURES).collect()
     frequent.unpersist()
@@ -198,8 +201,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
                      pa.array(offending, pa.list_(pa.string()))], ["id", "score", "predicted", "offending"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = rows.mapInArrow(score, f"id {kind}, score double, predicted int, offending array<string>")
+    found = rows.mapInArrow(score, result_schema(docs, id_col, "score double, predicted int, offending array<string>"))
     return found.withColumnRenamed("id", id_col)
 
 

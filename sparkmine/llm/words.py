@@ -70,7 +70,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = _W
     of each text's words among them, and the byte position where each word starts.
 
     With ``prefixes``, ``hashes`` has a column for the word and one for each of its first
-    so many bytes, 0 where the word is no longer than that."""
+    so many bytes, 0 where the word is shorter."""
     global _POWERS
     inside = word_byte[data]
     start = inside.copy()
@@ -91,7 +91,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = _W
     whole = mix(np.add.reduceat(values, first) + lengths.astype(np.uint64))
     if not prefixes:
         return whole, bounds, starts
-    starts_of = [np.where(lengths > k, mix(np.add.reduceat(np.where(place < k, values, 0), first) - np.uint64(k)), 0)
+    starts_of = [np.where(lengths >= k, mix(np.add.reduceat(np.where(place < k, values, 0), first) - np.uint64(k)), 0)
                  for k in prefixes]
     return np.column_stack([whole, *starts_of]), bounds, starts
 
@@ -122,9 +122,9 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
                 s = np.sort(runs[a:b - size + 1])
                 yield s[np.append(True, s[1:] != s[:-1])]
             elif b > a:
-                short = np.uint64(b - a)
-                for w in words[a:b]:
-                    short = mix(np.array([short * _ODD ^ w], np.uint64))[0]
-                yield np.array([short])
+                whole = np.array([b - a], np.uint64)
+                for k in range(a, b):
+                    whole = mix(whole * _ODD ^ words[k:k + 1])
+                yield whole
             else:
                 yield np.zeros(0, np.uint64)
