@@ -100,7 +100,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                     found = merged.get(match)
                     if found is None:
                         found = merge_bytes(match.encode(), table)
-                        if len(merged) < MAX_REMEMBERED:
+                        if len(merged) < 2 * MAX_REMEMBERED:
                             merged[match] = found
                     ids += found
                 yield ids

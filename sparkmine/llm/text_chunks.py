@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 # Chunks a task remembers, about: the first ones it meets, frequent ones among them.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 150_000
 
 
 class ChunkEncoder:
@@ -53,11 +53,12 @@ def result_schema(docs: DataFrame, id_col: str, columns: str) -> StructType:
 def in_runs(texts: pa.Array, limit: int = 4 << 20) -> Iterable[list[str]]:
     """The texts (null as empty) in lists of about ``limit`` characters."""
     run, held = [], 0
-    for t in texts.to_pylist():
-        run.append(t or "")
-        held += len(run[-1])
-        if held >= limit:
-            yield run
-            run, held = [], 0
+    for at in range(0, len(texts), 256):
+        for t in texts.slice(at, 256).to_pylist():
+            run.append(t or "")
+            held += len(run[-1])
+            if held >= limit:
+                yield run
+                run, held = [], 0
     if run:
         yield run
