@@ -113,6 +113,19 @@ def state_rows(state: DataFrame) -> int:
     return state.select("i").distinct().count()
 
 
+def _check_inputs(state: DataFrame, damping: float, run_dir: str) -> None:
+    """Keep a fingerprint of a run's inputs beside its rounds, and compare it when the run goes on."""
+    spark = state.sparkSession
+    path = run_dir.rstrip("/") + "/inputs"
+    own = state.agg(F.count(F.lit(1)).alias("cells"), F.bit_xor(F.xxhash64(*STATE_COLS)).alias("checksum"),
+                    F.lit(float(damping)).alias("damping"))
+    if snapshots.path_exists(spark, path + "/_SUCCESS"):
+        if tuple(spark.read.parquet(path).first()) != tuple(own.first()):
+            raise ValueError(f"{run_dir} holds the rounds of a run with another state or damping")
+    else:
+        own.write.mode("overwrite").parquet(path)
+
+
 def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.5,
                          run_dir: str | None = None, keep_rounds: bool = False) -> DataFrame:
     """``rounds`` rounds with no convergence test; messages are taken as given.
@@ -122,12 +135,16 @@ def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.
     starting state. This cuts the lineage each round, lets later scans read
     only the columns they need, and makes the run resumable: called again with
     the same ``run_dir`` it continues from the newest complete version, and a
-    version cut off mid-write is ignored. Unless ``keep_rounds`` is set,
+    version cut off mid-write is ignored. A ``run_dir`` of a run with another
+    state or damping is refused. Unless ``keep_rounds`` is set,
     versions this call wrote are removed once superseded. The input is never
     modified.
     """
     spark = state.sparkSession
+    given = run_dir is not None
     run_dir = run_dir or work_folder(spark, "affinity")
+    if given:
+        _check_inputs(state, damping, run_dir)
     done = [v for v in snapshots.complete_versions(spark, run_dir) if v <= rounds]
     written: list[int] = []
     if done:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions import kernels
 from sparkmine.functions.sizing import broadcast_if_small
-from sparkmine.session import cut_lineage
+from sparkmine.session import cut_lineage, materialize
 
 ITEMSET_COLS = ["items", "freq", "support", "size"]
 
@@ -36,6 +36,8 @@ def min_count(min_support: float, n: int) -> int:
     """The smallest count ``c`` with ``c / n >= min_support`` in doubles."""
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be in (0, 1]")
+    if n == 0:
+        return 0
     c = max(0, int(math.floor(min_support * n)) - 2)
     while c / n < min_support:
         c += 1
@@ -82,11 +84,13 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, n: int | None = No
     fp = FPGrowth(itemsCol="items", minSupport=(c - 0.5) / n, minConfidence=1.0)
     # conditional trees are mined in this many partitions; a small input file
     # would otherwise leave them all in one task
-    fp = fp.setNumPartitions(partitions or max(baskets.rdd.getNumPartitions(),
-                                               baskets.sparkSession.sparkContext.defaultParallelism))
+    spark = baskets.sparkSession
+    fp = fp.setNumPartitions(partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                               spark.sparkContext.defaultParallelism))
     model = fp.fit(baskets.select("items"))
     found = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq").where(F.col("freq") >= c)
-    return _with_support(found, n)
+    # written once: maximal sets, rules and sweeps each read the mined sets several times
+    return materialize(_with_support(found, n), "frequent-itemsets")
 
 
 def one_smaller_subsets(items: Column) -> Column:
@@ -262,25 +266,19 @@ def basket_size_histogram(baskets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_baskets"))
 
 
-def approx_frequent_items(baskets: DataFrame, min_support: float, error: float,
-                          n: int | None = None) -> DataFrame:
+def approx_frequent_items(baskets: DataFrame, min_support: float, error: float) -> DataFrame:
     """Frequent single items from mergeable Misra-Gries summaries.
 
-    Each task keeps at most ``ceil(1/error)`` counters; summaries are summed per
-    item and pruned once more by the (k+1)-th largest total. Estimates never
-    overcount and undercount by at most ``error * n``, so keeping estimates of at
-    least ``(min_support - error) * n`` returns every item with support
-    ``>= min_support`` and none below ``min_support - error``.
+    A task's counts fall short by at most its item occurrences divided by its
+    number of counters, and the shortfalls of all tasks add up. The number of
+    counters follows the mean basket size, so that the total stays within
+    ``error * n``: estimates never overcount, every item with support
+    ``>= min_support`` is returned and none below ``min_support - error``.
     """
-    n = basket_count(baskets) if n is None else n
-    capacity = int(math.ceil(1.0 / error))
+    n, occurrences = baskets.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("items")), F.lit(0))).first()
+    capacity = max(1, math.ceil(occurrences / (error * max(n, 1))))
     items = baskets.select(F.explode("items").alias("item"))
     partial = items.mapInPandas(kernels.misra_gries_summary(capacity), "item string, cnt long")
-    summed = partial.groupBy("item").agg(F.sum("cnt").alias("cnt"))
-    top = summed.orderBy(F.desc("cnt")).limit(capacity + 1).collect()
-    cut = top[capacity]["cnt"] if len(top) > capacity else 0
-    floor = (min_support - error) * n
-    est = summed.select("item", (F.col("cnt") - F.lit(cut)).alias("est_freq"))
-    return est.where((F.col("est_freq") > 0) & (F.col("est_freq") >= F.lit(floor))).select(
-        "item", F.col("est_freq").cast("bigint").alias("est_freq"),
-        (F.col("est_freq") / F.lit(float(n))).alias("est_support"))
+    est = partial.groupBy("item").agg(F.sum("cnt").alias("est_freq"))
+    return est.where(F.col("est_freq") >= F.lit((min_support - error) * n)).select(
+        "item", "est_freq", (F.col("est_freq") / F.lit(float(max(n, 1)))).alias("est_support"))

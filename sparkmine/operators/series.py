@@ -98,6 +98,8 @@ def median_preference(pairs: DataFrame, n_series: int, rule: str = "median") ->
     pairs are used once. 'upper_if_odd' takes the upper middle value when the
     number of series is odd and the true median otherwise.
     """
+    if n_series < 2:
+        return 0.0          # no pairs: a single series is its own exemplar under any preference
     sims = pairs.select((-F.col("distance")).alias("s"))
     m = n_series * (n_series - 1) // 2
     if rule == "median":

@@ -8,6 +8,7 @@ Usage (under spark-submit or plain python with pyspark installed)::
     python -m sparkmine.plans.cli build-similarity-state INPUT STATE_OUTPUT
     python -m sparkmine.plans.cli run-affinity-rounds ROUNDS STATE_DIR RESULT_DIR
     python -m sparkmine.plans.cli cluster-price-series INPUT OUTPUT [--rounds T] [--preference P]
+    python -m sparkmine.plans.cli report-clusters PRICES RESULT OUTPUT
 
 Jobs that keep state between rounds need ``spark.checkpoint.dir`` set to shared storage.
 """
@@ -17,6 +18,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from sparkmine.session import build_session
 
 
@@ -47,8 +50,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("output")
     p.add_argument("--rounds", type=int, default=10)
     p.add_argument("--preference", type=float)
+    p = sub.add_parser("report-clusters")
+    p.add_argument("prices")
+    p.add_argument("result")
+    p.add_argument("output")
     args = parser.parse_args(argv)
 
+    own = SparkSession.getActiveSession() is None
     spark = build_session(app_name=f"sparkmine-{args.job}")
     if args.job == "index-corpus":
         from sparkmine.plans.text_jobs import run_index_corpus
@@ -68,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "cluster-price-series":
         from sparkmine.plans.series_jobs import run_cluster_price_series
         run_cluster_price_series(spark, args.input, args.output, args.rounds, args.preference)
-    spark.stop()
+    elif args.job == "report-clusters":
+        from sparkmine.plans.series_jobs import run_report_cluster_files
+        run_report_cluster_files(spark, args.prices, args.result, args.output)
+    if own:
+        spark.stop()
     return 0
 
 

@@ -8,6 +8,8 @@ shared ``events`` table for clustering users by their first values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.operators import affinity as ap
 from sparkmine.operators import clusters as cl
 from sparkmine.operators import series as ser
-from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state_files, read_assignments,
+from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state_files, read_assignment_files, read_assignments,
                                         state_lines, validate_affinity_state, write_affinity_state)
 from sparkmine.sources.files import load_table
 from sparkmine.sources.orders import read_facts, read_lookup
+from sparkmine.sources.snapshots import refuse_same_path
 from sparkmine.sources.series import read_series, read_series_files
 from sparkmine.session import cut_lineage, materialize, work_folder
 
@@ -126,6 +129,7 @@ def run_cluster_price_series(spark: SparkSession, input_path: str, output: str,
 
     A line's position is its series id. Rejected lines go to ``<output>.rejected``.
     """
+    refuse_same_path(spark, input_path, output)
     parsed = read_series_files(spark, input_path, length)
     out = cluster_rebased(ser.rebase_series(parsed.rows, length, validate=False), rounds, 0.5, preference)
     out = out.select("series_id", "exemplar_id",
@@ -283,6 +287,7 @@ def run_affinity_rounds(spark: SparkSession, rounds: int, state_dir: str, result
     ``<result_dir>/assignments``, replacing earlier output. The input state
     folder is only read.
     """
+    refuse_same_path(spark, state_dir, result_dir.rstrip("/") + "/state")
     final = ap.affinity_propagation(read_affinity_state_files(spark, state_dir), rounds, damping)
     write_affinity_state(final, result_dir.rstrip("/") + "/state")
     out = _assignment_lines(ap.assign_exemplars(final))
@@ -325,6 +330,49 @@ def cluster_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.cluster_report(assignments(spark, tables_dir), rebased(spark, tables_dir))
 
 
+def cluster_sizes_and_curves(assigned: DataFrame, series: DataFrame) -> DataFrame:
+    """``exemplar_id, size, members, n_curves``: per cluster its members and how many of them have a curve."""
+    known = assigned.join(series.select("series_id", F.lit(1).alias("_curve")), "series_id", "left")
+    return known.groupBy("exemplar_id").agg(
+        F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_list("series_id")).alias("members"), F.count("_curve").alias("n_curves"))
+
+
+def report_cluster_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cluster_sizes_and_curves(assignments(spark, tables_dir), rebased(spark, tables_dir))
+
+
+def run_report_cluster_files(spark: SparkSession, prices: str, result: str, output: str, length: int = SERIES_LENGTH) -> DataFrame:
+    """Report a clustering from its price file and its result file of ``member exemplar`` lines.
+
+    Writes the tables ``clusters``, ``curves`` (each member's rebased curve by day),
+    ``summary`` (numbers of clusters and of one-member clusters) and ``rejected``
+    (price lines that cannot be used, with the reason) under ``output``, which must not exist.
+    """
+    parsed = read_series_files(spark, prices, length)
+    curves = ser.rebase_series(parsed.rows, length, validate=False)
+    assigned = materialize(read_assignment_files(spark, result), "assignments")
+    clusters = cluster_sizes_and_curves(assigned, curves)
+    for name, table in (("clusters", clusters), ("curves", cl.cluster_curves(assigned, curves)),
+                        ("summary", cl.cluster_summary(assigned)), ("rejected", parsed.rejected)):
+        table.write.parquet(f"{output.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{output.rstrip('/')}/clusters")
+
+
+def cluster_stability_job(spark: SparkSession, tables_dir: str, counts: tuple[int, ...] = (10, 20, 50, 100),
+                          damping: float = 0.5) -> DataFrame:
+    """How many points change exemplar between each two neighbouring round counts."""
+    current, done, before, rows = state(spark, tables_dir), 0, None, []
+    for rounds in sorted(set(counts)):
+        current = ap.affinity_propagation(current, rounds - done, damping)
+        now = materialize(ap.assign_exemplars(current), "exemplars")
+        if before is not None:
+            both = now.join(before.withColumnRenamed("exemplar", "before"), "i")
+            rows.append(both.agg(F.lit(done).alias("rounds_from"), F.lit(rounds).alias("rounds_to"), F.count(F.lit(1)).alias("n_points"),
+                                 F.count_if(F.col("exemplar") != F.col("before")).alias("n_changed")))
+        done, before = rounds, now
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- quarantine
 
 def rejected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

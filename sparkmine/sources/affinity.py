@@ -73,10 +73,10 @@ def validate_affinity_state(lines: DataFrame, line_no_col: str = "line_no", line
     good_cells = F.forall("_cells", lambda c: c.rlike(_CELL))
     parts = parts.withColumn("_ok", F.col("_head_ok") & good_cells)
     bad_line = parts.where(~F.col("_ok")).select("line_no", F.lit("bad_line").alias("problem"))
-    good = parts.where(F.col("_ok")).withColumn("i", F.col("_head").cast("bigint"))
+    good = parts.where(F.col("_ok")).withColumn("i", F.expr("try_cast(_head AS bigint)"))
     dup = Window.partitionBy("i")
     bad_index = (good.withColumn("_n", F.count(F.lit(1)).over(dup))
-                 .where((F.col("i") < 0) | (F.col("i") >= n_lines) | (F.col("_n") > 1))
+                 .where(F.col("i").isNull() | (F.col("i") < 0) | (F.col("i") >= n_lines) | (F.col("_n") > 1))
                  .select("line_no", F.lit("bad_index").alias("problem")))
     width = good.where(F.size("_cells") != n_lines).select("line_no", F.lit("width").alias("problem"))
     values = F.flatten(F.transform("_cells", lambda c: F.split(c, "#", -1)))

@@ -17,7 +17,7 @@ def export_text(df: DataFrame, line: Column | str, path: str, mode: str = "error
     """
     out = df.select((F.col(line) if isinstance(line, str) else line).alias("value"), *(sort_by or []))
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)      # keeps the stage before it parallel
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
     elif sort_by:
