@@ -47,7 +47,13 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"       # a task has one core
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True
-        encoder = ChunkEncoder(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+        def new_chunks(chunks: list[str]) -> Iterator[list[int]]:
+            for at in range(0, len(chunks), 1000):           # the tokenizer returns much more than ids for each
+                for encoded in tokenizer.encode_batch_fast(chunks[at:at + 1000], add_special_tokens=False):
+                    yield encoded.ids
+
+        encoder = ChunkEncoder(new_chunks)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, rows, out = 0, [], []

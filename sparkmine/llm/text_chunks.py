@@ -50,7 +50,7 @@ def result_schema(docs: DataFrame, id_col: str, columns: str) -> StructType:
     return StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(columns)])
 
 
-def in_runs(texts: pa.Array, limit: int = 4 << 20) -> Iterable[list[str]]:
+def in_runs(texts: pa.Array, limit: int = 1 << 20) -> Iterable[list[str]]:
     """The texts (null as empty) in lists of about ``limit`` characters."""
     run, held = [], 0
     for at in range(0, len(texts), 256):
