@@ -130,7 +130,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_col: str =
                     out.append((np.full(len(best), q), ids[at][best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "id", "score"])
 
-    found = (index.join(queries, "dim")      # the stated queries, in blocks, meet every block.repartition(blocks * query_blocks, "grp", "query_grp")
+    pairs = index.join(queries, "dim")       # the stated queries, in blocks, meet every block
+    found = (pairs.repartition(blocks * query_blocks, "grp", "query_grp")
              .mapInArrow(search, "query_id long, id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
