@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,9 @@ from sparkmine.session import materialize
 # Documents packed together. Groups of this size waste well under one percent of their sequences.
 GROUP_ROWS = 8192
 
+# How byte-level vocabularies write a space.
+SPACE_SIGN = "\u0120"
+
 Bins = list[list[int]]
 
 
@@ -53,7 +56,23 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                 for encoded in tokenizer.encode_batch_fast(chunks[at:at + 1000], add_special_tokens=False):
                     yield encoded.ids
 
-        encoder = ChunkEncoder(new_chunks)
+        starts = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that start with a space
+        for token, number in tokenizer.get_vocab().items():
+            starts[number] = token.startswith(SPACE_SIGN)
+
+        def later_chunks(chunks: list[str]) -> Iterator[Iterable[int]]:
+            """Encodes many chunks as one text, which is faster. Each begins with a space, so the
+            ids are cut at such tokens, unless some chunk has further spaces."""
+            for at in range(0, len(chunks), 1000):
+                some = chunks[at:at + 1000]
+                ids = np.array(next(new_chunks(["".join(some)])), "<u4")
+                cuts = np.flatnonzero(starts[ids]).tolist()
+                if len(cuts) == len(some):
+                    yield from (ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)]))
+                else:
+                    yield from new_chunks(some)
+
+        encoder = ChunkEncoder(new_chunks, later_chunks)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, rows, out = 0, [], []

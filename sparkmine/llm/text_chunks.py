@@ -26,10 +26,14 @@ class ChunkEncoder:
     """Encodes texts to little-endian 32-bit ids through a memory of encoded chunks.
 
     ``encode_new`` takes a list of strings and returns one id sequence for each.
+    ``encode_later``, where given, does the same for chunks that start with a space
+    and then a character that is not white space; all but a text's first one do.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[Iterable[int]]]):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[Iterable[int]]],
+                 encode_later: Callable[[list[str]], Iterable[Iterable[int]]] | None = None):
         self.encode_new = encode_new
+        self.encode_later = encode_later or encode_new
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -37,7 +41,7 @@ class ChunkEncoder:
         cut = [_CUT.split(t) for t in texts]
         heads = self.encode_new([c[0] for c in cut])
         new = list({c for chunks in cut for c in chunks[1:]} - self.known.keys())
-        now = {c: np.array(ids, "<u4").tobytes() for c, ids in zip(new, self.encode_new([" " + c for c in new]))}
+        now = {c: np.array(ids, "<u4").tobytes() for c, ids in zip(new, self.encode_later([" " + c for c in new]))}
         if len(self.known) < MAX_REMEMBERED:
             self.known |= now
             now = {}

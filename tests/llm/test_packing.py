@@ -77,3 +77,15 @@ def test_null_repeated_and_empty_rows(spark):
     assert sorted((r.doc_id or 0, r.length) for r in rows) == [(0, 1), (4, 3), (4, 3), (5, 1)]
     assert len({r.sequence_id for r in rows}) == 1 and sorted(r.offset for r in rows)[0] == 0
     assert packing.pack_documents(df.limit(0)).collect() == []
+
+
+def test_ids_are_the_tokenizers_whatever_the_white_space(spark):
+    texts = ["a b c", "new words  two spaces and more", " x\ty \n z", "end \n", "one two \u0085 three\x1c four", "  ", "it's 'd 42 <|endoftext|> x"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.ids_crc32 for r in packing.cut_documents(df, path, 1024, 2).collect()}
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert found[k] == zlib.crc32(ids.tobytes()), text
