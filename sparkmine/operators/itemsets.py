@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions import kernels
-from sparkmine.functions.sizing import broadcast_if_small
+from sparkmine.functions.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
 from sparkmine.session import cut_lineage, materialize
 
 ITEMSET_COLS = ["items", "freq", "support", "size"]
@@ -120,7 +120,8 @@ def candidate_itemsets(frequent_k: DataFrame, vocabulary: list[str] | None = Non
     """
     sets = frequent_k.select("items")
     if vocabulary is None:
-        vocabulary = [r[0] for r in sets.select(F.explode("items")).distinct().collect()]
+        items = sets.select(F.explode("items")).distinct()
+        vocabulary = [r[0] for r in items.limit(MAX_INLINE_VOCABULARY + 1).collect()]
     if len(vocabulary) > MAX_INLINE_VOCABULARY:
         return _candidates_by_shared_subsets(sets)
     vocab = F.array(*[F.lit(v) for v in sorted(vocabulary)]).cast("array<string>")
@@ -131,11 +132,20 @@ def candidate_itemsets(frequent_k: DataFrame, vocabulary: list[str] | None = Non
             .select("items", F.size("items").cast("int").alias("size")))
 
 
-def _candidates_by_shared_subsets(sets: DataFrame) -> DataFrame:
-    """Candidates via a join of k-sets on a shared (k-1)-subset, for huge vocabularies."""
+def _candidates_by_shared_subsets(sets: DataFrame, group_rows: int = 1_000) -> DataFrame:
+    """Candidates via a join of k-sets on a shared (k-1)-subset, for huge vocabularies.
+
+    Many sets can share a subset; single items all share the empty one. Both
+    sides of the join are therefore dealt to blocks of about ``group_rows``
+    sets, and every two blocks with the same subset meet in a group of their own.
+    """
     keyed = sets.select("items", F.explode(one_smaller_subsets(F.col("items"))).alias("_common"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    pairs = a.join(b, "_common").where(F.col("a.items") < F.col("b.items"))
+    sizes = keyed.groupBy("_common").agg(F.ceil(F.count(F.lit(1)) / group_rows).alias("_blocks"))
+    dealt = keyed.join(sizes, "_common").withColumn("_own", F.pmod(F.xxhash64("items"), F.col("_blocks")))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+    a = dealt.select("items", "_common", F.col("_own").alias("_a"), others.alias("_b")).alias("a")
+    b = dealt.select("items", "_common", F.col("_own").alias("_b"), others.alias("_a")).alias("b")
+    pairs = a.join(b, ["_common", "_a", "_b"]).where(F.col("a.items") < F.col("b.items"))
     return (pairs.select(F.array_sort(F.array_union("a.items", "b.items")).alias("items"))
             .distinct().select("items", F.size("items").cast("int").alias("size")))
 
@@ -146,7 +156,9 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = N
 
     Each candidate is keyed by its rarest item; baskets are joined on that item
     and kept when the candidate is a subset of the basket. Keying on the rarest
-    item keeps the join fan-out near the candidate's own support.
+    item keeps the join fan-out near the candidate's own support. Candidates of
+    a checked size are broadcast, so that baskets stay where they are and only
+    counts are shuffled.
     """
     n = basket_count(baskets) if n is None else n
     item_freq = distinct_items(baskets) if item_freq is None else item_freq
@@ -158,10 +170,13 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = N
     keyed = (exploded.join(freq_side, "item")
              .groupBy("items").agg(F.min(F.struct("freq", "item")).alias("_k"))
              .select("items", F.col("_k.item").alias("key_item")))
-    key_items = keyed.select(F.col("key_item").alias("item")).distinct()
-    basket_keys = (baskets.select(F.col("items").alias("basket"), F.explode("items").alias("item"))
-                   .join(broadcast_if_small(key_items, ["item"]), "item")
-                   .withColumnRenamed("item", "key_item"))
+    basket_keys = baskets.select(F.col("items").alias("basket"), F.explode("items").alias("key_item"))
+    _, size = estimated_bytes(keyed.select(F.array_join("items", " ").alias("text")), ["text"], fixed_bytes_per_row=128)
+    if size <= DEFAULT_BROADCAST_BYTES:
+        keyed = F.broadcast(keyed)
+    else:
+        key_items = keyed.select("key_item").distinct()
+        basket_keys = basket_keys.join(broadcast_if_small(key_items, ["key_item"]), "key_item")
     hits = (basket_keys.join(keyed, "key_item")
             .where(F.size(F.array_except("items", "basket")) == 0)
             .groupBy("items").agg(F.count(F.lit(1)).alias("freq")))

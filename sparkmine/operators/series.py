@@ -10,11 +10,8 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from sparkmine.functions import kernels
 from sparkmine.functions.ranking import exact_median, values_at_ranks
@@ -61,34 +58,36 @@ def rebase_series(series: DataFrame, length: int | None = None, validate: bool =
                          F.transform("values", lambda x: F.try_divide(x - first, first)).alias("values"))
 
 
-def dtw_pairs(series: DataFrame, block_size: int = 128, n_series: int | None = None) -> DataFrame:
-    """Exact DTW distance for every pair of series, once with ``i < k``."""
+def _in_block_pairs(series: DataFrame, block_size: int, n_series: int | None) -> GroupedData:
+    """The series of every two blocks as a group."""
     n = series.count() if n_series is None else n_series
     blocks = max(1, math.ceil(n / block_size))
-    tagged = series.select("series_id", "values",
-                           F.pmod(F.xxhash64("series_id"), F.lit(blocks)).alias("blk"))
-    copies = (tagged.withColumn("_h", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    tagged = series.select("series_id", "values", _block("series_id", blocks).alias("blk"))
+    copies = (tagged.withColumn("_h", _every_block(blocks))
               .withColumn("g1", F.least("blk", "_h")).withColumn("g2", F.greatest("blk", "_h"))
               .drop("_h"))
-    # The copied series are few bytes but carry all the work, so the shuffle is
-    # sized by the number of block pairs, not by its bytes (adaptive execution
-    # would otherwise fold it into a single task).
-    groups = blocks * (blocks + 1) // 2
-    parts = max(1, min(groups, 16 * series.sparkSession.sparkContext.defaultParallelism))
-    return (copies.repartition(parts, "g1", "g2")
-            .groupBy("g1", "g2").applyInPandas(kernels.block_pair_distances, PAIRS_SCHEMA))
+    return _spread_groups(copies, blocks * (blocks + 1) // 2)
+
+
+def _block(id_col: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(blocks))
 
 
-@pandas_udf(DoubleType())
-def dtw_distance(x: pd.Series, y: pd.Series) -> pd.Series:
-    """DTW distance of two equal-length series per row (Arrow-batched)."""
-    return kernels.pair_distances(x, y)
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
 
 
-def both_orders(pairs: DataFrame) -> DataFrame:
-    """``series_id, neighbor_id, distance`` with each pair in both orders."""
-    return pairs.select(F.col("i").alias("series_id"), F.col("k").alias("neighbor_id"), "distance").unionByName(
-        pairs.select(F.col("k").alias("series_id"), F.col("i").alias("neighbor_id"), "distance"))
+def _spread_groups(copies: DataFrame, groups: int) -> GroupedData:
+    """The copied series are few bytes but carry all the work, so the shuffle is
+    sized by the number of groups, not by its bytes (adaptive execution would
+    otherwise fold it into a single task)."""
+    parts = max(1, min(groups, 16 * copies.sparkSession.sparkContext.defaultParallelism))
+    return copies.repartition(parts, "g1", "g2").groupBy("g1", "g2")
+
+
+def dtw_pairs(series: DataFrame, block_size: int = 128, n_series: int | None = None) -> DataFrame:
+    """Exact DTW distance for every pair of series, once with ``i < k``."""
+    return _in_block_pairs(series, block_size, n_series).applyInPandas(kernels.block_pair_distances, PAIRS_SCHEMA)
 
 
 def median_preference(pairs: DataFrame, n_series: int, rule: str = "median") -> float:
@@ -128,34 +127,34 @@ def similarity_matrix(pairs: DataFrame, series_ids: DataFrame, preference: float
     return off.unionByName(mirror).unionByName(diag).select("i", "k", "s", zero.alias("a"), zero.alias("r"))
 
 
-def top_neighbors(pairs: DataFrame, k: int = 5) -> DataFrame:
-    """Each series' ``k`` nearest others by distance, ties to the lower id.
+def top_neighbors(series: DataFrame, k: int = 5, block_size: int = 128) -> DataFrame:
+    """Each series' ``k`` nearest others by DTW distance, ties to the lower id.
 
-    ``row_number() <= k`` lets Spark keep the top ``k`` of each partition
-    before the shuffle (a window group limit), so a series' full neighbour list
-    never moves.
+    Every block pair returns only the ``k`` best rows of each of its series, so
+    the full list of pairs is never written or moved.
     """
+    near = _in_block_pairs(series, block_size, None).applyInPandas(
+        kernels.nearest_in_block_pair(k), "series_id bigint, neighbor_id bigint, distance double")
     w = Window.partitionBy("series_id").orderBy("distance", "neighbor_id")
-    return (both_orders(pairs).withColumn("rank", F.row_number().over(w).cast("int"))
+    return (near.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("series_id", "rank", "neighbor_id", "distance"))
 
 
-def nearest_exemplar(series: DataFrame, exemplars: DataFrame, chunk_rows: int = 256) -> DataFrame:
+def nearest_exemplar(series: DataFrame, exemplars: DataFrame, block_size: int = 128) -> DataFrame:
     """For every series, the exemplar with the smallest DTW distance (lowest id on a tie).
 
-    Exemplars are split into chunks of about ``chunk_rows`` by a hash of their
-    id; each series meets each chunk through an equi-join on the chunk number,
-    distances are computed per pair, and the minimum is taken per series.
+    Series and exemplars are dealt to blocks; each block of series meets each
+    block of exemplars in one group, which returns one row per series.
     """
-    n_ex = exemplars.count()
-    chunks = max(1, math.ceil(n_ex / chunk_rows))
-    ex = exemplars.select(F.col("series_id").alias("ex_id"), F.col("values").alias("ex_values"),
-                          F.pmod(F.xxhash64("series_id"), F.lit(chunks)).alias("_c"))
-    parts = 4 * series.sparkSession.sparkContext.defaultParallelism
-    sv = (series.repartition(parts, "series_id")
-          .select("series_id", "values",
-                  F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint"))).alias("_c")))
-    scored = sv.join(ex, "_c").select("series_id", "ex_id", dtw_distance("values", "ex_values").alias("d"))
+    s_blocks = max(1, math.ceil(series.count() / block_size))
+    e_blocks = max(1, math.ceil(exemplars.count() / block_size))
+    copies = series.select("series_id", "values", F.lit(False).alias("is_exemplar"),
+                           _block("series_id", s_blocks).alias("g1"), _every_block(e_blocks).alias("g2"))
+    copies = copies.unionByName(exemplars.select(
+        "series_id", "values", F.lit(True).alias("is_exemplar"),
+        _every_block(s_blocks).alias("g1"), _block("series_id", e_blocks).alias("g2")))
+    scored = _spread_groups(copies, s_blocks * e_blocks).applyInPandas(
+        kernels.nearest_exemplar_in_group, "series_id bigint, ex_id bigint, d double")
     best = scored.groupBy("series_id").agg(F.min(F.struct("d", "ex_id")).alias("_b"))
     return best.select("series_id", F.col("_b.ex_id").alias("nearest_id"), F.col("_b.d").alias("distance"))

@@ -81,7 +81,7 @@ def similarity_matrix_job(spark: SparkSession, tables_dir: str, preference: floa
 
 
 def dtw_top_neighbors_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return ser.top_neighbors(ser.dtw_pairs(rebased(spark, tables_dir)), k)
+    return ser.top_neighbors(rebased(spark, tables_dir), k)
 
 
 def nearest_exemplar_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 # Scans smaller than this stay as they are even when they fill few partitions.
 SPREAD_MIN_BYTES = 1024 * 1024
 
+# Larger scans are never shuffled just to fill more cores: they come in many splits.
+SPREAD_MAX_BYTES = 4 * 1024 ** 3
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One Parquet table of a tables folder (``<dir>/<name>.parquet``).
@@ -88,4 +91,4 @@ def spread_scan(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size >= min_bytes else df
+    return df.repartition(cores) if min_bytes <= size <= SPREAD_MAX_BYTES else df

@@ -105,10 +105,21 @@ def test_frequent_itemsets_equal_brute_force(spark):
 def test_candidate_generation_methods_agree(spark, sf001):
     b = jobs.baskets(spark, sf001)
     n = b.count()
-    f2 = ops.frequent_itemsets(b, 0.01, n).where("size = 2")
-    inline = ops.candidate_itemsets(f2)
-    joined = ops._candidates_by_shared_subsets(f2.select("items"))
-    assert sorted(r["items"] for r in inline.collect()) == sorted(r["items"] for r in joined.collect())
+    frequent = ops.frequent_itemsets(b, 0.01, n)
+    for size in (1, 2):
+        sets = frequent.where(f"size = {size}")
+        inline = sorted(r["items"] for r in ops.candidate_itemsets(sets).collect())
+        for group_rows in (3, 1_000):
+            joined = ops._candidates_by_shared_subsets(sets.select("items"), group_rows)
+            assert inline == sorted(r["items"] for r in joined.collect())
+
+
+def test_support_is_the_same_with_candidates_too_large_to_broadcast(spark, sf001, monkeypatch):
+    b = jobs.baskets(spark, sf001)
+    candidates = ops.candidate_itemsets(ops.frequent_items(b, 0.03))
+    small = sorted(map(tuple, ops.itemset_support(b, candidates).select("items", "freq").collect()))
+    monkeypatch.setattr(ops, "DEFAULT_BROADCAST_BYTES", 0)
+    assert small == sorted(map(tuple, ops.itemset_support(b, candidates).select("items", "freq").collect()))
 
 
 def test_levels_and_sweep(spark, sf001):

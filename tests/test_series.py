@@ -150,6 +150,15 @@ def test_top_neighbors_and_nearest_exemplar(spark, sf001):
     for r in jobs.nearest_exemplar_job(spark, sf001).collect():
         best = min((dist(r["series_id"], e), e) for e in exemplars)
         assert (r["distance"], r["nearest_id"]) == pytest.approx(best)
+        assert r["assigned_id"] == assigned.get(r["series_id"])
+
+
+def test_neighbors_and_exemplars_are_the_same_in_small_blocks(spark, sf001):
+    series = jobs.rebased(spark, sf001)
+    some = series.where("series_id % 3 = 0")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    assert rows(ser.top_neighbors(series, 4, block_size=7)) == rows(ser.top_neighbors(series, 4))
+    assert rows(ser.nearest_exemplar(series, some, block_size=5)) == rows(ser.nearest_exemplar(series, some))
 
 
 def _state(spark, s_rows, a=None, r=None):
