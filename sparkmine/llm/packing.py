@@ -72,7 +72,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                 else:
                     yield from new_chunks(some)
 
-        encoder = ChunkEncoder(new_chunks, later_chunks)
+        encoder = ChunkEncoder(new_chunks, later_chunks, max_remembered=500_000)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, rows, out = 0, [], []

@@ -31,9 +31,11 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[Iterable[int]]],
-                 encode_later: Callable[[list[str]], Iterable[Iterable[int]]] | None = None):
+                 encode_later: Callable[[list[str]], Iterable[Iterable[int]]] | None = None,
+                 max_remembered: int = MAX_REMEMBERED):
         self.encode_new = encode_new
         self.encode_later = encode_later or encode_new
+        self.max_remembered = max_remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -42,7 +44,7 @@ class ChunkEncoder:
         heads = self.encode_new([c[0] for c in cut])
         new = list({c for chunks in cut for c in chunks[1:]} - self.known.keys())
         now = {c: np.array(ids, "<u4").tobytes() for c, ids in zip(new, self.encode_later([" " + c for c in new]))}
-        if len(self.known) < MAX_REMEMBERED:
+        if len(self.known) < self.max_remembered:
             self.known |= now
             now = {}
         of = (self.known | now if now else self.known).__getitem__
