@@ -6,22 +6,25 @@ passes over all training documents, each task returning expected counts that
 are summed across tasks. The scaled forward recursion gives a text's exact
 probability.
 
-Frequent words have an emission probability in every state. The others, however
-many there are, are emitted in two steps: the state emits a class (words with
-the same first letters), the class emits the word in proportion to its count.
-That second factor does not depend on the state, so it joins the score through
-a shuffle by word, and no table of all words is ever held in memory.
+Every frequent word has an emission probability in every state, in a table that
+grows with the vocabulary. The rarer ones are emitted in two steps: the state
+emits a class (words with the same first letters), the class emits the word in
+proportion to its count. Texts are held in blocks that list their different
+words, and each block fetches the rows of its own words by a join, so no table
+of all words is ever held in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmine.llm.language_id import is_held_out
 from sparkmine.llm.text_chunks import result_schema
@@ -29,8 +32,7 @@ from sparkmine.llm.words import chunks, hash_words
 from sparkmine.session import materialize
 
 STATES = 6
-FREQUENT_WORDS = 1 << 17     # at most so many, each met at least FREQUENT times
-FREQUENT = 10
+FREQUENT = 10                # words met so often have emission probabilities of their own
 CLASSES = 256
 CLASS_LETTERS = 3            # bytes of a word that decide its class
 
@@ -39,21 +41,37 @@ PRIOR = 0.05                 # share of the overall distribution in every state'
 WARM_UP_TEXTS, WARM_UP_ROUNDS = 600, 30
 PASSES = 2                   # over all training documents
 TRAINING_RUN = 512           # training cuts documents into runs of so many tokens
+BLOCK_BYTES = 8 << 20        # text in a block, about; a longer text is a block of its own
+
+BY_STATE = [f"s{k}" for k in range(STATES)]
 
 
 @dataclass
 class Vocabulary:
-    """Symbol 0 is the end mark, then come the frequent words in the order of ``keys``, then the classes.
-    ``counts`` are training counts by symbol, ``kinds`` the different words in each class."""
+    """What all tasks know of the training words: the number of texts, the frequent words, all tokens and
+    all different ones (end marks count as one), and for each class its rarer words and their tokens."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    kinds: np.ndarray
+    documents: int
+    frequent: int
     tokens: int
     distinct: int
+    kinds: np.ndarray
+    rest: np.ndarray
 
-    def class_totals(self) -> np.ndarray:
-        return self.counts[1 + len(self.keys):] + ADD * (self.kinds + 1)
+    def overall(self, counts: np.ndarray) -> np.ndarray:
+        """The share of all tokens that symbols with these counts have."""
+        return (counts + ADD) / (self.tokens + ADD * (1 + self.frequent + CLASSES))
+
+
+@dataclass
+class Expected:
+    """Expected counts by state that do not grow with the vocabulary: ``emits`` of the end mark
+    and the classes, and ``totals`` of all symbols."""
+
+    starts: np.ndarray
+    moves: np.ndarray
+    emits: np.ndarray
+    totals: np.ndarray
 
 
 @dataclass
@@ -70,50 +88,113 @@ def words_with_class(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return hashes[:, 0], (head >> np.uint64(32)).astype(np.int64) % CLASSES, bounds
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``key, class, n`` for every word of ``texts`` (one string column)."""
+def block_of(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[pa.Array, pa.Array]:
+    """From word hashes, classes and words per text: the tokens of each text as bytes, where 0 is the
+    end mark and k + 1 the block's word k, and the block's different words."""
+    hashes, kinds, sizes = (np.concatenate(p) for p in zip(*parts))
+    keys, first, local, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    tokens = np.insert((local + 1).astype(token_type(len(keys))), np.cumsum(sizes), 0)
+    ends = np.concatenate([[0], np.cumsum(sizes + 1)]) * tokens.itemsize
+    texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
+    return texts, pa.StructArray.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(kinds[first].astype(np.int32)), pa.array(n.astype(np.int64))], ["key", "class", "n"])
+
+
+def token_type(words: int) -> type:
+    return np.uint16 if words < 1 << 16 else np.uint32
+
+
+def encode_texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id, block, tokens, words`` for every row; a block's words stand in its first row."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, ids, parts, held = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def finish() -> pa.RecordBatch:
+            tokens, words = block_of(parts)
+            ends = np.full(len(tokens) + 1, len(words), np.int32)
+            ends[0] = 0
+            return pa.RecordBatch.from_arrays(
+                [pa.concat_arrays(ids), pa.array(np.full(len(tokens), block)), tokens, pa.ListArray.from_arrays(pa.array(ends), words)],
+                ["id", "block", "tokens", "words"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [words_with_class(data, offsets)[:2] for _, _, data, offsets in chunks(batch.column(0))]
-            if parts:
-                keys, first, n = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True)
-                kinds = np.concatenate([p[1] for p in parts])[first]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(kinds.astype(np.int32)), pa.array(n)],
-                                                 ["key", "class", "n"])
+            for first, last, data, offsets in chunks(batch.column(1)):
+                hashes, kinds, bounds = words_with_class(data, offsets)
+                ids.append(batch.column(0).slice(first, last - first))
+                parts.append((hashes, kinds, np.diff(bounds)))
+                held += len(data)
+                if held >= BLOCK_BYTES:
+                    yield finish()
+                    block, ids, parts, held = block + 1, [], [], 0
+        if parts:
+            yield finish()
+
+    schema = result_schema(rows, id_col, "block long, tokens binary, words array<struct<key: long, class: int, n: long>>")
+    return materialize(rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, schema), "encoded-texts")
 
-    return (texts.mapInArrow(count, "key long, class int, n long")
-            .groupBy("key").agg(F.first("class").alias("class"), F.sum("n").alias("n")))
+
+def count_words(encoded: DataFrame) -> DataFrame:
+    """``key, class, n`` for every word of the texts."""
+    return (encoded.select(F.inline("words")).groupBy("key")
+            .agg(F.first("class").alias("class"), F.sum("n").alias("n")))
 
 
 def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
-    """Pick the frequent words and sum up the classes of the others."""
-    top = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
-    top = top.assign(key=top["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
-    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).toPandas()
-    n, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    n[by_class["class"]], kinds[by_class["class"]] = by_class["n"], by_class["kinds"]
-    own = top["class"].to_numpy(int)
-    rest = n - np.bincount(own, weights=top["n"], minlength=CLASSES)
-    return Vocabulary(top["key"].to_numpy(), np.concatenate([[documents], top["n"], rest]),
-                      kinds - np.bincount(own, minlength=CLASSES), int(n.sum()) + documents, int(kinds.sum()) + (documents > 0))
-
-
-def symbols_of(texts: pa.Array, v: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of all texts with their end marks, the bounds of each text's symbols, the hashes of the
-    words that are not frequent, and the bounds of each text's among them."""
-    symbols, sizes, rare, rare_sizes = [np.zeros(0, np.int32)], [], [np.zeros(0, np.uint64)], []
-    for _, _, data, offsets in chunks(texts):
-        keys, kinds, bounds = words_with_class(data, offsets)
-        at = np.searchsorted(v.keys, keys)
-        known = v.keys[np.minimum(at, len(v.keys) - 1)] == keys if len(v.keys) else np.zeros(len(keys), bool)
-        own = np.where(known, at + 1, kinds + 1 + len(v.keys)).astype(np.int32)
-        symbols.append(np.insert(own, bounds[1:], 0))
-        sizes.append(np.diff(bounds) + 1)
-        rare.append(keys[~known])
-        rare_sizes.append(np.diff(np.concatenate([[0], np.cumsum(~known)])[bounds]))
-    ends = lambda parts: np.cumsum(np.concatenate([[0], *parts]).astype(np.int64))
-    return np.concatenate(symbols), ends(sizes), np.concatenate(rare), ends(rare_sizes)
+    rare = F.col("n") < FREQUENT
+    by_class = counts.groupBy("class").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct"), F.count(F.when(rare, 1)).alias("kinds"),
+        F.coalesce(F.sum(F.when(rare, F.col("n"))), F.lit(0)).alias("rest")).toPandas()
+    kinds, rest = np.zeros(CLASSES), np.zeros(CLASSES)
+    kinds[by_class["class"]], rest[by_class["class"]] = by_class["kinds"], by_class["rest"]
+    distinct = int(by_class["distinct"].sum())
+    return Vocabulary(documents, distinct - int(kinds.sum()), int(by_class["n"].sum()) + documents, distinct + (documents > 0), kinds, rest)
+
+
+class Block:
+    """Texts as symbols of their block: 0 is the end mark, then come its frequent words, then all classes."""
+
+    def __init__(self, tokens: pa.Array, kinds: np.ndarray, n: np.ndarray, v: Vocabulary):
+        """``kinds`` and ``n`` are the classes and training counts of the block's words."""
+        _, ends, data = tokens.buffers()
+        dtype = np.dtype(token_type(len(n)))
+        ends = np.frombuffer(ends, np.int32)[tokens.offset:tokens.offset + len(tokens) + 1]
+        self.tokens = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(dtype)
+        self.bounds = (ends - ends[0]).astype(np.int64) // dtype.itemsize
+        self.frequent = n >= FREQUENT
+        own = int(self.frequent.sum())
+        self.symbols = np.concatenate([[0], np.where(self.frequent, np.cumsum(self.frequent), 1 + own + kinds)]).astype(np.int32)[self.tokens]
+        self.overall = v.overall(np.concatenate([[v.documents], n[self.frequent], v.rest]))
+
+    def model(self, e: Expected, by_word: np.ndarray) -> Model:
+        """The part of the model that concerns this block; ``by_word`` are its words' expected counts by state."""
+        return model_from(e.starts, e.moves, np.concatenate([e.emits[:1], by_word[self.frequent], e.emits[1:]]), self.overall, e.totals)
+
+    def split(self, emits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the end mark and the classes, and rows of the frequent words."""
+        own = len(emits) - CLASSES
+        return np.concatenate([emits[:1], emits[own:]]), emits[1:own]
+
+
+def per_block(encoded: DataFrame, counts: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected,
+              work: Callable[[pa.Array, Block, Model, np.ndarray, np.ndarray], pa.Table], schema: StructType | str) -> DataFrame:
+    """Join each block with the rows of its words and call ``work`` with the ids of its texts, the block,
+    its model, and the hashes and training counts of its words."""
+    known = counts.select("key", "n").join(by_word, "key", "left")
+    words = (encoded.select("block", F.posexplode("words").alias("at", "word"))
+             .select("block", "at", F.col("word.key").alias("key"), F.col("word.class").alias("class")).join(known, "key", "left")
+             .select(F.col("block").alias("of"), "at", "key", "class", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", *BY_STATE)]))
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found["at"].to_numpy())
+        column = lambda name: found[name].to_numpy()[order]
+        n = column("n")
+        texts = texts.combine_chunks()
+        block = Block(pa.concat_arrays(texts["tokens"].chunks), column("class"), n, v)
+        model = block.model(e, np.column_stack([column(c) for c in BY_STATE]))
+        return work(texts["id"], block, model, column("key"), n)
+
+    return encoded.select("block", "id", "tokens").groupBy("block").cogroup(words.groupBy("of")).applyInArrow(run, schema)
 
 
 def forward(symbols: np.ndarray, bounds: np.ndarray, m: Model) -> np.ndarray:
@@ -168,58 +249,59 @@ def expected_counts(symbols: np.ndarray, bounds: np.ndarray, m: Model) -> tuple[
     return (starts if len(active) else np.zeros(states)), moves, emits
 
 
-def model_from(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, overall: np.ndarray) -> Model:
-    """Probabilities from expected counts. Every state keeps a share of the overall distribution of symbols."""
+def model_from(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, overall: np.ndarray,
+               totals: np.ndarray | None = None) -> Model:
+    """Probabilities from expected counts. Every state keeps a share of the overall distribution of symbols.
+    ``totals`` are the counts of all symbols by state, where ``emits`` holds only some."""
     moves = moves + 0.1
-    own = (emits + 1e-9 * overall[:, None]) / (emits.sum(axis=0) + 1e-9)
+    own = (emits + 1e-9 * overall[:, None]) / ((emits.sum(axis=0) if totals is None else totals) + 1e-9)
     return Model((starts + 0.1) / (starts + 0.1).sum(), moves / moves.sum(axis=1, keepdims=True),
                  (1 - PRIOR) * own + PRIOR * overall[:, None])
 
 
-def overall_distribution(v: Vocabulary) -> np.ndarray:
-    return (v.counts + ADD) / (v.counts + ADD).sum()
-
-
-def warm_up(texts: DataFrame, v: Vocabulary) -> Model:
-    """A first model from a few different texts, picked by hash, with states that start at random."""
+def warm_up(texts: DataFrame, counts: DataFrame, v: Vocabulary) -> tuple[Expected, DataFrame]:
+    """First expected counts from a few different texts, picked by hash, with states that start at random."""
+    spark = texts.sparkSession
     rows = texts.toDF("text").select("text", F.xxhash64("text").alias("h"))
     picked = [r.h for r in rows.select("h").distinct().orderBy("h").limit(WARM_UP_TEXTS).collect()]
     found = rows.where(F.col("h").isin(picked)).groupBy("h").agg(F.first("text").alias("text")).orderBy("h").collect()
-    symbols, bounds, _, _ = symbols_of(pa.array([r.text for r in found], pa.string()), v)
-    overall = overall_distribution(v)
+    parts = [words_with_class(data, offsets) for _, _, data, offsets in chunks(pa.array([r.text for r in found], pa.string()))]
+    nothing = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    tokens, words = block_of([(hashes, kinds, np.diff(bounds)) for hashes, kinds, bounds in parts] or [nothing])
+    keys = words.field("key").to_numpy()
+    met = spark.createDataFrame(pa.table({"key": keys})).join(counts, "key").select("key", "n").toPandas().sort_values("key")
+    n = np.zeros(len(keys), np.int64)
+    by_key = np.argsort(keys)
+    n[by_key[np.searchsorted(keys, met["key"], sorter=by_key)]] = met["n"]
+    block = Block(tokens, words.field("class").to_numpy(), n, v)
     rng = np.random.default_rng(0)
-    share = np.repeat(rng.dirichlet(np.full(STATES, 0.3), len(found)), np.diff(bounds), axis=0) if found else np.ones((0, STATES))
-    emits = np.column_stack([np.bincount(symbols, weights=share[:, k], minlength=len(overall)) for k in range(STATES)])
-    model = model_from(np.ones(STATES), np.eye(STATES) * 50 + 1, emits, overall)
+    share = np.repeat(rng.dirichlet(np.full(STATES, 0.3), len(found)), np.diff(block.bounds), axis=0) if found else np.ones((0, STATES))
+    emits = np.column_stack([np.bincount(block.symbols, weights=share[:, k], minlength=len(block.overall)) for k in range(STATES)])
+    starts, moves = np.ones(STATES), np.eye(STATES) * 50 + 1
     for _ in range(WARM_UP_ROUNDS if found else 0):
-        model = model_from(*expected_counts(symbols, bounds, model), overall)
-    return model
+        starts, moves, emits = expected_counts(block.symbols, block.bounds, model_from(starts, moves, emits, block.overall))
+    shared, own = block.split(emits)
+    by_word = spark.createDataFrame(pa.table({"key": keys[block.frequent], **dict(zip(BY_STATE, own.T.copy()))}))
+    return Expected(starts, moves, shared, emits.sum(axis=0)), by_word
 
 
-def train_pass(texts: DataFrame, v: Vocabulary, model: Model) -> Model:
-    """One Baum-Welch round over all ``texts``: expected counts of every task, summed by Spark."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast((v, model))
-    emit_rows = len(model.emit)
+def train_pass(encoded: DataFrame, counts: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected) -> tuple[Expected, DataFrame]:
+    """One Baum-Welch round over all texts: expected counts of every block, summed by Spark."""
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, m = shared.value
-        total = np.zeros((emit_rows + STATES + 1, STATES))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                symbols, bounds, _, _ = symbols_of(batch.column(0).slice(at, 2000), vocabulary)
-                starts, moves, emits = expected_counts(symbols, bounds, m)
-                total += np.vstack([emits, moves, starts])
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *(pa.array(c.astype(np.float32)) for c in total[used].T)],
-                                         ["row", *(f"s{k}" for k in range(STATES))])
-
-    columns = [f"s{k}" for k in range(STATES)]
-    summed = (texts.mapInArrow(expect, "row int, " + ", ".join(f"{c} float" for c in columns))
-              .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-    total = np.zeros((emit_rows + STATES + 1, STATES))
-    total[summed["row"]] = summed[columns]
-    return model_from(total[-1], total[emit_rows:-1], total[:emit_rows], overall_distribution(v))
+    def expect(_: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
+        starts, moves, emits = expected_counts(block.symbols, block.bounds, model)
+        shared, own = block.split(emits)
+        fixed = np.vstack([shared, moves, starts, emits.sum(axis=0)])
+        rows = np.concatenate([np.arange(len(fixed)), np.full(len(own), -1)]).astype(np.int32)
+        return pa.table({"row": rows, "key": np.concatenate([np.zeros(len(fixed), np.int64), keys[block.frequent]]),
+                         **dict(zip(BY_STATE, np.vstack([fixed, own]).T.copy()))})
+
+    found = per_block(encoded, counts, by_word, v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
+    summed = materialize(found.groupBy("row", "key").agg(*[F.sum(c).alias(c) for c in BY_STATE]), "expected-counts")
+    total = np.zeros((1 + CLASSES + STATES + 2, STATES))
+    fixed = summed.where("row >= 0").toPandas()
+    total[fixed["row"]] = fixed[BY_STATE]
+    return Expected(total[-2], total[1 + CLASSES:-2], total[:1 + CLASSES], total[-1]), summed.where("row < 0").drop("row")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -233,44 +315,30 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     training rows every text is as good as unknown words can make it.
     """
     texts = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = materialize(count_words(texts), "word-counts")
-    v = build_vocabulary(counts, texts.count())
-    model = warm_up(texts, v)
+    encoded = encode_texts(texts.withColumn("id", F.lit(0)), "id", "text")
+    counts = materialize(count_words(encoded), "word-counts")
+    v = build_vocabulary(counts, encoded.count())
+    expected, by_word = warm_up(texts, counts, v)
     for _ in range(PASSES):
-        model = train_pass(texts, v, model)
-    shared = docs.sparkSession.sparkContext.broadcast((v, model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, m = shared.value
-        frequent = 1 + len(vocabulary.keys)
-        log_count = np.log10(vocabulary.counts[:frequent] + ADD)
-        # A rare word's own count is added later; here it has its class's probability over the class's total.
-        by_symbol = np.concatenate([np.zeros(frequent), -np.log10(vocabulary.class_totals())])
-        common = np.concatenate([log_count, np.zeros(CLASSES)])
-        known = np.concatenate([vocabulary.counts[:frequent] > 0, np.zeros(CLASSES, bool)])
-        for batch in batches:
-            symbols, bounds, rare, rare_bounds = symbols_of(batch.column(1), vocabulary)
-            if not batch.num_rows:
-                continue
-            total = lambda x: np.add.reduceat(x[symbols], bounds[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), pa.array(total(known.astype(np.int64))), pa.array(total(common)),
-                 pa.array(forward(symbols, bounds, m) / np.log(10) + total(by_symbol)),
-                 pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()), pa.array(rare.view(np.int64)))],
-                ["id", "n_tokens", "n_known", "logs", "score", "rare"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scored = materialize(rows.mapInArrow(
-        score, result_schema(docs, id_col, "n_tokens long, n_known long, logs double, score double, rare array<long>")), "scored-texts")
-    scored = scored.withColumn("row", F.monotonically_increasing_id())
-    own_logs = (scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key", "left")
-                .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("own"), F.count("n").alias("met")))
-    own, met = F.coalesce("own", F.lit(0.0)), F.coalesce("met", F.lit(0))
-    spread = float(np.log10(v.tokens + ADD * (v.distinct + 1)))
-    return scored.join(own_logs, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + met).alias("n_known"),
-        F.lit(v.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + own - F.col("n_tokens") * spread).alias("base_score"), (F.col("score") + own).alias("score"))
+        expected, by_word = train_pass(encoded, counts, by_word, v, expected)
+
+    def score(ids: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
+        counts = np.concatenate([[v.documents], n])
+        logs = np.log10(counts + ADD)
+        total = lambda x: np.add.reduceat(x, block.bounds[:-1])
+        own = len(block.overall) - CLASSES
+        # A class emits each of its words by the word's count over that of the class.
+        within = np.concatenate([np.zeros(own), np.log10(v.rest + ADD * (v.kinds + 1))])
+        by_class = np.where(block.symbols >= own, logs[block.tokens] - within[block.symbols], 0)
+        sizes = np.diff(block.bounds)
+        return pa.table({"id": ids, "n_tokens": sizes, "n_known": total((counts > 0)[block.tokens].astype(np.int64)),
+                         "base_score": total(logs[block.tokens]) - sizes * np.log10(v.tokens + ADD * (v.distinct + 1)),
+                         "score": forward(block.symbols, block.bounds, model) / np.log(10) + total(by_class)})
+
+    scored = per_block(encode_texts(docs, id_col, text_col), counts, by_word, v, expected, score,
+                       result_schema(docs, id_col, "n_tokens long, n_known long, base_score double, score double"))
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

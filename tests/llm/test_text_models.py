@@ -133,3 +133,24 @@ def test_scores_of_odd_texts(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in out) == [
         (0, 30_001, 30_001), (1, 1, 1), (2, 1, 1), (3, 4, 4), (4, 7, 7), (4, 7, 7)]
     assert all(r.n_known == 0 and math.isfinite(r.score) for r in hidden_markov.score_texts(df, df.limit(0)).collect())
+
+
+def test_every_frequent_word_has_its_own_probabilities(spark):
+    """Made-up texts on two subjects, whose words are rarer than 140,000 others and start with the same letters."""
+    rng = random.Random(5)
+    others = [" ".join([f"w{k}" for k in range(at, at + 1_000)] * 11) for at in range(0, 140_000, 1_000)]
+    subjects = [[f"topic{s}x{k}" for k in range(40)] for s in "ab"]
+    texts = [" ".join(rng.sample(words, 40)) for words in subjects for _ in range(10)]
+    training = spark.createDataFrame([(t,) for t in others + texts], "text string").repartition(4)
+    asked = [" ".join(subjects[0][:20] + subjects[0][20:]), " ".join(w for pair in zip(subjects[0][:20], subjects[1][:20]) for w in pair)]
+    one, both = (r.score for r in hidden_markov.score_texts(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id int, text string"), training).orderBy("doc_id").collect())
+    assert one > both + 1
+
+
+def test_scores_do_not_depend_on_blocks(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    whole = {r.doc_id: r.score for r in hidden_markov.score_texts(docs, docs).collect()}
+    monkeypatch.setattr(hidden_markov, "BLOCK_BYTES", 20_000)
+    cut = {r.doc_id: r.score for r in hidden_markov.score_texts(docs, docs).collect()}
+    assert whole.keys() == cut.keys() and all(math.isclose(whole[i], cut[i], rel_tol=1e-4) for i in whole)
