@@ -88,35 +88,50 @@ def words_with_class(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return hashes[:, 0], (head >> np.uint64(32)).astype(np.int64) % CLASSES, bounds
 
 
-def block_of(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[pa.Array, pa.Array]:
-    """From word hashes, classes and words per text: the tokens of each text as bytes, where 0 is the
-    end mark and k + 1 the block's word k, and the block's different words."""
+def block_of(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """From word hashes, classes and words per text: the tokens of all texts, where 0 is the end mark and
+    k + 1 the block's word k, the bounds of each text's tokens, and the block's different words, frequent ones first."""
     hashes, kinds, sizes = (np.concatenate(p) for p in zip(*parts))
     keys, first, local, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    tokens = np.insert((local + 1).astype(token_type(len(keys))), np.cumsum(sizes), 0)
-    ends = np.concatenate([[0], np.cumsum(sizes + 1)]) * tokens.itemsize
-    texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(tokens)])
-    return texts, pa.StructArray.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(kinds[first].astype(np.int32)), pa.array(n.astype(np.int64))], ["key", "class", "n"])
+    order = np.argsort(-n, kind="stable")
+    place = np.empty(len(keys), np.uint32)
+    place[order] = np.arange(1, len(keys) + 1)
+    columns = [keys.view(np.int64)[order], kinds[first][order].astype(np.int32), n[order].astype(np.int64)]
+    return (np.insert(place[local], np.cumsum(sizes), 0), np.concatenate([[0], np.cumsum(sizes + 1)]),
+            pa.StructArray.from_arrays([pa.array(c) for c in columns], ["key", "class", "n"]))
 
 
-def token_type(words: int) -> type:
-    return np.uint16 if words < 1 << 16 else np.uint32
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values``."""
+    ends = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def from_binary(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column made by ``as_binary``, and the bounds of its runs."""
+    whole = pa.concat_arrays(column.chunks)
+    _, ends, data = whole.buffers()
+    ends = np.frombuffer(ends, np.int32)[whole.offset:whole.offset + len(whole) + 1].astype(np.int64)
+    values = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data is not None else np.zeros(0, np.uint8)
+    return values.view(dtype), (ends - ends[0]) // np.dtype(dtype).itemsize
 
 
 def encode_texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, block, tokens, words`` for every row; a block's words stand in its first row."""
+    """``id, block, low, high, classes, words`` for every row: the lower and upper halves of its tokens (the
+    upper ones are nearly all 0 and compress well), and in a block's first row the classes and all else of its words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, ids, parts, held = TaskContext.get().partitionId() << 32, [], [], 0
 
         def finish() -> pa.RecordBatch:
-            tokens, words = block_of(parts)
-            ends = np.full(len(tokens) + 1, len(words), np.int32)
+            tokens, bounds, words = block_of(parts)
+            ends = np.full(len(bounds), len(words))
             ends[0] = 0
             return pa.RecordBatch.from_arrays(
-                [pa.concat_arrays(ids), pa.array(np.full(len(tokens), block)), tokens, pa.ListArray.from_arrays(pa.array(ends), words)],
-                ["id", "block", "tokens", "words"])
+                [pa.concat_arrays(ids), pa.array(np.full(len(bounds) - 1, block)), as_binary(tokens.astype(np.uint16), bounds),
+                 as_binary((tokens >> 16).astype(np.uint16), bounds), as_binary(words.field("class").to_numpy().astype(np.uint8), ends),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)],
+                ["id", "block", "low", "high", "classes", "words"])
 
         for batch in batches:
             for first, last, data, offsets in chunks(batch.column(1)):
@@ -130,7 +145,8 @@ def encode_texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if parts:
             yield finish()
 
-    schema = result_schema(rows, id_col, "block long, tokens binary, words array<struct<key: long, class: int, n: long>>")
+    schema = result_schema(rows, id_col, "block long, low binary, high binary, classes binary, "
+                                         "words array<struct<key: long, class: int, n: long>>")
     return materialize(rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, schema), "encoded-texts")
 
 
@@ -154,13 +170,9 @@ def build_vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
 class Block:
     """Texts as symbols of their block: 0 is the end mark, then come its frequent words, then all classes."""
 
-    def __init__(self, tokens: pa.Array, kinds: np.ndarray, n: np.ndarray, v: Vocabulary):
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, kinds: np.ndarray, n: np.ndarray, v: Vocabulary):
         """``kinds`` and ``n`` are the classes and training counts of the block's words."""
-        _, ends, data = tokens.buffers()
-        dtype = np.dtype(token_type(len(n)))
-        ends = np.frombuffer(ends, np.int32)[tokens.offset:tokens.offset + len(tokens) + 1]
-        self.tokens = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(dtype)
-        self.bounds = (ends - ends[0]).astype(np.int64) // dtype.itemsize
+        self.tokens, self.bounds = tokens, bounds
         self.frequent = n >= FREQUENT
         own = int(self.frequent.sum())
         self.symbols = np.concatenate([[0], np.where(self.frequent, np.cumsum(self.frequent), 1 + own + kinds)]).astype(np.int32)[self.tokens]
@@ -176,25 +188,30 @@ class Block:
         return np.concatenate([emits[:1], emits[own:]]), emits[1:own]
 
 
-def per_block(encoded: DataFrame, counts: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected,
+def words_of_blocks(encoded: DataFrame, counts: DataFrame) -> DataFrame:
+    """``of, at, key, n``: the place of each word of ``counts`` in the blocks that have it."""
+    words = encoded.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
+    return words.select("of", "at", F.col("word.key").alias("key")).join(counts.drop("class"), "key")
+
+
+def per_block(encoded: DataFrame, words: DataFrame, v: Vocabulary, e: Expected,
               work: Callable[[pa.Array, Block, Model, np.ndarray, np.ndarray], pa.Table], schema: StructType | str) -> DataFrame:
-    """Join each block with the rows of its words and call ``work`` with the ids of its texts, the block,
-    its model, and the hashes and training counts of its words."""
-    known = counts.select("key", "n").join(by_word, "key", "left")
-    words = (encoded.select("block", F.posexplode("words").alias("at", "word"))
-             .select("block", "at", F.col("word.key").alias("key"), F.col("word.class").alias("class")).join(known, "key", "left")
-             .select(F.col("block").alias("of"), "at", "key", "class", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", *BY_STATE)]))
+    """Give each block the rows of its ``words`` (with expected counts by state) and call ``work`` with the ids of
+    its texts, the block, its model, and the hashes and training counts of its words. Other words have count 0."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        order = np.argsort(found["at"].to_numpy())
-        column = lambda name: found[name].to_numpy()[order]
-        n = column("n")
-        texts = texts.combine_chunks()
-        block = Block(pa.concat_arrays(texts["tokens"].chunks), column("class"), n, v)
-        model = block.model(e, np.column_stack([column(c) for c in BY_STATE]))
-        return work(texts["id"], block, model, column("key"), n)
+        kinds = from_binary(texts["classes"], np.uint8)[0].astype(np.int64)
+        at = found["at"].to_numpy()
+        keys, n, by_word = np.zeros(len(kinds), np.int64), np.zeros(len(kinds), np.int64), np.zeros((len(kinds), STATES))
+        keys[at], n[at] = found["key"].to_numpy(), found["n"].to_numpy()
+        for k, c in enumerate(BY_STATE):
+            by_word[at, k] = found[c].fill_null(0).to_numpy()
+        low, bounds = from_binary(texts["low"], np.uint16)
+        tokens = low + (from_binary(texts["high"], np.uint16)[0].astype(np.uint32) << 16)
+        block = Block(tokens, bounds, kinds, n, v)
+        return work(texts["id"], block, block.model(e, by_word), keys, n)
 
-    return encoded.select("block", "id", "tokens").groupBy("block").cogroup(words.groupBy("of")).applyInArrow(run, schema)
+    return encoded.drop("words").groupBy("block").cogroup(words.groupBy("of")).applyInArrow(run, schema)
 
 
 def forward(symbols: np.ndarray, bounds: np.ndarray, m: Model) -> np.ndarray:
@@ -267,13 +284,13 @@ def warm_up(texts: DataFrame, counts: DataFrame, v: Vocabulary) -> tuple[Expecte
     found = rows.where(F.col("h").isin(picked)).groupBy("h").agg(F.first("text").alias("text")).orderBy("h").collect()
     parts = [words_with_class(data, offsets) for _, _, data, offsets in chunks(pa.array([r.text for r in found], pa.string()))]
     nothing = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    tokens, words = block_of([(hashes, kinds, np.diff(bounds)) for hashes, kinds, bounds in parts] or [nothing])
+    tokens, bounds, words = block_of([(hashes, kinds, np.diff(bounds)) for hashes, kinds, bounds in parts] or [nothing])
     keys = words.field("key").to_numpy()
     met = spark.createDataFrame(pa.table({"key": keys})).join(counts, "key").select("key", "n").toPandas().sort_values("key")
     n = np.zeros(len(keys), np.int64)
     by_key = np.argsort(keys)
     n[by_key[np.searchsorted(keys, met["key"], sorter=by_key)]] = met["n"]
-    block = Block(tokens, words.field("class").to_numpy(), n, v)
+    block = Block(tokens, bounds, words.field("class").to_numpy(), n, v)
     rng = np.random.default_rng(0)
     share = np.repeat(rng.dirichlet(np.full(STATES, 0.3), len(found)), np.diff(block.bounds), axis=0) if found else np.ones((0, STATES))
     emits = np.column_stack([np.bincount(block.symbols, weights=share[:, k], minlength=len(block.overall)) for k in range(STATES)])
@@ -285,7 +302,7 @@ def warm_up(texts: DataFrame, counts: DataFrame, v: Vocabulary) -> tuple[Expecte
     return Expected(starts, moves, shared, emits.sum(axis=0)), by_word
 
 
-def train_pass(encoded: DataFrame, counts: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected) -> tuple[Expected, DataFrame]:
+def train_pass(encoded: DataFrame, words: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected) -> tuple[Expected, DataFrame]:
     """One Baum-Welch round over all texts: expected counts of every block, summed by Spark."""
 
     def expect(_: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
@@ -296,7 +313,7 @@ def train_pass(encoded: DataFrame, counts: DataFrame, by_word: DataFrame, v: Voc
         return pa.table({"row": rows, "key": np.concatenate([np.zeros(len(fixed), np.int64), keys[block.frequent]]),
                          **dict(zip(BY_STATE, np.vstack([fixed, own]).T.copy()))})
 
-    found = per_block(encoded, counts, by_word, v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
+    found = per_block(encoded, words.join(by_word, "key", "left"), v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
     summed = materialize(found.groupBy("row", "key").agg(*[F.sum(c).alias(c) for c in BY_STATE]), "expected-counts")
     total = np.zeros((1 + CLASSES + STATES + 2, STATES))
     fixed = summed.where("row >= 0").toPandas()
@@ -319,8 +336,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = materialize(count_words(encoded), "word-counts")
     v = build_vocabulary(counts, encoded.count())
     expected, by_word = warm_up(texts, counts, v)
+    frequent = materialize(words_of_blocks(encoded, counts.where(F.col("n") >= FREQUENT)), "frequent-words")
     for _ in range(PASSES):
-        expected, by_word = train_pass(encoded, counts, by_word, v, expected)
+        expected, by_word = train_pass(encoded, frequent, by_word, v, expected)
 
     def score(ids: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
         counts = np.concatenate([[v.documents], n])
@@ -335,7 +353,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                          "base_score": total(logs[block.tokens]) - sizes * np.log10(v.tokens + ADD * (v.distinct + 1)),
                          "score": forward(block.symbols, block.bounds, model) / np.log(10) + total(by_class)})
 
-    scored = per_block(encode_texts(docs, id_col, text_col), counts, by_word, v, expected, score,
+    asked = encode_texts(docs, id_col, text_col)
+    words = words_of_blocks(asked, counts.join(by_word, "key", "left"))
+    scored = per_block(asked, words, v, expected, score,
                        result_schema(docs, id_col, "n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")
