@@ -40,7 +40,7 @@ ADD = 0.1                    # added to every word count
 PRIOR = 0.05                 # share of the overall distribution in every state's own
 WARM_UP_TEXTS, WARM_UP_ROUNDS = 600, 30
 PASSES = 2                   # over all training documents
-TRAINING_RUN = 512           # training cuts documents into runs of so many tokens
+WARM_UP_RUN = 512            # the first model learns from runs of so many tokens, all passes from whole texts
 BLOCK_BYTES = 8 << 20        # text in a block, about; a longer text is a block of its own
 
 BY_STATE = [f"s{k}" for k in range(STATES)]
@@ -233,10 +233,9 @@ def forward(symbols: np.ndarray, bounds: np.ndarray, m: Model) -> np.ndarray:
 
 def expected_counts(symbols: np.ndarray, bounds: np.ndarray, m: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch: how often each state is expected to start a run, to follow another, and to emit each symbol."""
-    cuts = np.unique(np.concatenate([bounds, *[np.arange(a, b, TRAINING_RUN) for a, b in zip(bounds[:-1], bounds[1:])]]))
-    lengths = np.diff(cuts)
+    lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
-    first, active = cuts[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    first, active = bounds[:-1][order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
     states = len(m.start)
     ahead = np.empty((len(symbols), states), np.float32)          # scaled forward probabilities
     scales = np.empty(len(symbols), np.float32)
@@ -295,8 +294,9 @@ def warm_up(texts: DataFrame, counts: DataFrame, v: Vocabulary) -> tuple[Expecte
     share = np.repeat(rng.dirichlet(np.full(STATES, 0.3), len(found)), np.diff(block.bounds), axis=0) if found else np.ones((0, STATES))
     emits = np.column_stack([np.bincount(block.symbols, weights=share[:, k], minlength=len(block.overall)) for k in range(STATES)])
     starts, moves = np.ones(STATES), np.eye(STATES) * 50 + 1
+    runs = np.unique(np.concatenate([block.bounds, *[np.arange(a, b, WARM_UP_RUN) for a, b in zip(block.bounds[:-1], block.bounds[1:])]]))
     for _ in range(WARM_UP_ROUNDS if found else 0):
-        starts, moves, emits = expected_counts(block.symbols, block.bounds, model_from(starts, moves, emits, block.overall))
+        starts, moves, emits = expected_counts(block.symbols, runs, model_from(starts, moves, emits, block.overall))
     shared, own = block.split(emits)
     by_word = spark.createDataFrame(pa.table({"key": keys[block.frequent], **dict(zip(BY_STATE, own.T.copy()))}))
     return Expected(starts, moves, shared, emits.sum(axis=0)), by_word

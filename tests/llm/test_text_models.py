@@ -154,3 +154,12 @@ def test_scores_do_not_depend_on_blocks(spark, data_root, monkeypatch):
     monkeypatch.setattr(hidden_markov, "BLOCK_BYTES", 20_000)
     cut = {r.doc_id: r.score for r in hidden_markov.score_texts(docs, docs).collect()}
     assert whole.keys() == cut.keys() and all(math.isclose(whole[i], cut[i], rel_tol=1e-4) for i in whole)
+
+
+def test_training_follows_long_texts_to_their_end():
+    rng = np.random.default_rng(1)
+    n = hidden_markov.STATES
+    symbols, bounds = rng.integers(0, 5, 3_000).astype(np.int32), np.array([0, 2_000, 3_000])
+    model = hidden_markov.model_from(np.ones(n), np.ones((n, n)), rng.random((5, n)), np.full(5, 0.2))
+    starts, moves, _ = hidden_markov.expected_counts(symbols, bounds, model)
+    assert np.isclose(starts.sum(), 2, rtol=1e-3) and np.isclose(moves.sum(), 2_998, rtol=1e-5)
