@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["order_lines", "product_lines", "corpus_lines", "basket_lines", "price_lines",
-          "assignment_lines", "affinity_lines", "lineitem", "part", "events", "documents"]
+          "assignment_lines", "affinity_lines", "lineitem", "part", "events", "documents", "pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
