@@ -74,11 +74,13 @@ def enriched_line(f0: Column, f1: Column, product_id: Column, payload: Column, f
 def daily_quantities(joined: DataFrame) -> DataFrame:
     """Per product and order date: joined lines, summed integer quantities, bad quantities.
 
-    Only quantities written as an optional '-' and digits add to the total.
+    Only quantities written as an optional '-' and digits that fit 64 bits add to
+    the total; all others count as bad, so that none is lost unseen. A total that
+    does not fit 64 bits itself is null.
     """
-    good = is_integer_text(F.col("f3"))
+    quantity = F.when(is_integer_text(F.col("f3")), F.col("f3").try_cast("bigint"))
     return joined.groupBy("product_id", F.col("f1").alias("order_date")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum(F.when(good, F.col("f3").try_cast("bigint"))), F.lit(0)).cast("bigint").alias("total_qty"),
-        F.count_if(~good | F.col("f3").isNull()).alias("n_bad_qty"),
+        F.coalesce(F.sum(quantity.cast("decimal(19,0)")), F.lit(0)).try_cast("bigint").alias("total_qty"),
+        F.count_if(quantity.isNull()).alias("n_bad_qty"),
     )

@@ -141,11 +141,13 @@ def top_neighbors(series: DataFrame, k: int = 5, block_size: int = 128) -> DataF
             .select("series_id", "rank", "neighbor_id", "distance"))
 
 
-def nearest_exemplar(series: DataFrame, exemplars: DataFrame, block_size: int = 128) -> DataFrame:
+def nearest_exemplar(series: DataFrame, exemplars: DataFrame, block_size: int = 128, with_counts: bool = False) -> DataFrame:
     """For every series, the exemplar with the smallest DTW distance (lowest id on a tie).
 
     Series and exemplars are dealt to blocks; each block of series meets each
-    block of exemplars in one group, which returns one row per series.
+    block of exemplars in one group, which returns one row per series. Most
+    exemplars are ruled out by bounds on their distance; ``with_counts`` adds
+    ``n_compared``, how many were compared in full.
     """
     s_blocks = max(1, math.ceil(series.count() / block_size))
     e_blocks = max(1, math.ceil(exemplars.count() / block_size))
@@ -155,6 +157,7 @@ def nearest_exemplar(series: DataFrame, exemplars: DataFrame, block_size: int =
         "series_id", "values", F.lit(True).alias("is_exemplar"),
         _every_block(s_blocks).alias("g1"), _block("series_id", e_blocks).alias("g2")))
     scored = _spread_groups(copies, s_blocks * e_blocks).applyInPandas(
-        kernels.nearest_exemplar_in_group, "series_id bigint, ex_id bigint, d double")
-    best = scored.groupBy("series_id").agg(F.min(F.struct("d", "ex_id")).alias("_b"))
-    return best.select("series_id", F.col("_b.ex_id").alias("nearest_id"), F.col("_b.d").alias("distance"))
+        kernels.nearest_exemplar_in_group, "series_id bigint, ex_id bigint, d double, compared bigint")
+    best = scored.groupBy("series_id").agg(F.min(F.struct("d", "ex_id")).alias("_b"), F.sum("compared").alias("n_compared"))
+    counts = ["n_compared"] if with_counts else []
+    return best.select("series_id", F.col("_b.ex_id").alias("nearest_id"), F.col("_b.d").alias("distance"), *counts)

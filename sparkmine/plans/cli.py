@@ -50,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("output")
     p.add_argument("--rounds", type=int, default=10)
     p.add_argument("--preference", type=float)
+    p = sub.add_parser("cluster-many-series")
+    p.add_argument("input")
+    p.add_argument("output")
+    p.add_argument("--preference", type=float)
     p = sub.add_parser("report-clusters")
     p.add_argument("prices")
     p.add_argument("result")
@@ -76,6 +80,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "cluster-price-series":
         from sparkmine.plans.series_jobs import run_cluster_price_series
         run_cluster_price_series(spark, args.input, args.output, args.rounds, args.preference)
+    elif args.job == "cluster-many-series":
+        from sparkmine.plans.series_jobs import run_cluster_many_series
+        run_cluster_many_series(spark, args.input, args.output, args.preference)
     elif args.job == "report-clusters":
         from sparkmine.plans.series_jobs import run_report_cluster_files
         run_report_cluster_files(spark, args.prices, args.result, args.output)

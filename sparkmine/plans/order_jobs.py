@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.ranking import values_at_ranks
 from sparkmine.operators import joins
+from sparkmine.plans.stored_orders import refresh_orders, store_orders
 from sparkmine.sources import snapshots
 from sparkmine.sources.files import load_table
 from sparkmine.sources.orders import read_facts, read_lookup
@@ -85,6 +87,23 @@ def upsert_catalog(spark: SparkSession, store: str, lookup_rows: DataFrame) -> D
     return snapshots.commit(table.select("product_id", "payload", "ordinal"), store, version + 1)
 
 
+def refresh_enriched_orders_job(spark: SparkSession, tables_dir: str, cutoff: int | None = None, store: str | None = None) -> DataFrame:
+    """Enrich all orders with the product lines before ``cutoff`` (an ordinal; by default the middle one),
+    then pass the later lines on to the stored result and report what changed.
+
+    A ``store`` that already holds orders is only refreshed.
+    """
+    lines = load_table(spark, tables_dir, "product_lines")
+    n = lines.count()
+    if cutoff is None and n:
+        cutoff = int(values_at_ranks(lines, "ordinal", [n // 2], total=n)[0])
+    products = lookup(spark, tables_dir).rows
+    store = store or work_folder(spark, "enriched-orders")
+    if not snapshots.complete_versions(spark, store):
+        store_orders(store, facts(spark, tables_dir).rows, products.where(F.col("ordinal") < F.lit(cutoff)))
+    return refresh_orders(store, products.where(F.col("ordinal") >= F.lit(cutoff)))
+
+
 def run_enrich_order_lines(spark: SparkSession, lookup_path: str, facts_path: str, output: str,
                            quarantine: str | None = None) -> DataFrame:
     """Enrich fact text files with lookup text files and write ``out_line`` text.
@@ -164,11 +183,19 @@ SELECT product_id, count(*)::BIGINT AS n_lines, count(DISTINCT payload)::BIGINT
        max(ordinal) AS winning_ordinal, arg_max_null(payload, ordinal) AS winning_payload
 FROM lookup GROUP BY product_id HAVING count(*) >= 2"""
 CURRENT_PRODUCT_CATALOG_SQL = f"WITH {_FACTS_SQL} SELECT product_id, payload, ordinal FROM cur"
+# The refreshed orders for the default cutoff: payloads before and after the second half of the product lines.
+REFRESH_ENRICHED_ORDERS_SQL = f"""WITH {_FACTS_SQL},
+cut AS (SELECT ordinal AS c FROM product_lines ORDER BY ordinal LIMIT 1 OFFSET (SELECT count(*) // 2 FROM product_lines)),
+old AS (SELECT product_id, payload FROM lookup WHERE ordinal < (SELECT c FROM cut)
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ordinal DESC) = 1)
+SELECT j.line_id, j.product_id, j.payload, old.payload AS old_payload,
+       CASE WHEN old.product_id IS NULL THEN 'new' WHEN old.payload <> j.payload THEN 'changed' ELSE 'same' END AS change
+FROM joined j LEFT JOIN old USING (product_id)"""
 DAILY_PRODUCT_QUANTITIES_SQL = f"""WITH {_FACTS_SQL}
 SELECT product_id, f1 AS order_date, count(*)::BIGINT AS n_lines,
-       coalesce(sum(CASE WHEN regexp_matches(f3, '^-?[0-9]+$') THEN TRY_CAST(f3 AS BIGINT) END), 0)::BIGINT AS total_qty,
-       count(*) FILTER (WHERE NOT regexp_matches(f3, '^-?[0-9]+$'))::BIGINT AS n_bad_qty
-FROM joined GROUP BY product_id, f1"""
+       coalesce(sum(qty), 0)::BIGINT AS total_qty, (count(*) - count(qty))::BIGINT AS n_bad_qty
+FROM (SELECT *, CASE WHEN regexp_matches(f3, '^-?[0-9]+$') THEN TRY_CAST(f3 AS BIGINT) END AS qty FROM joined)
+GROUP BY product_id, f1"""
 LATEST_PART_PER_NAME_SQL = """
 SELECT p_name, p_partkey, p_brand, p_type, p_retailprice FROM part
 QUALIFY row_number() OVER (PARTITION BY p_name ORDER BY p_partkey DESC) = 1"""

@@ -18,6 +18,7 @@ from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.operators import affinity as ap
 from sparkmine.operators import clusters as cl
 from sparkmine.operators import series as ser
+from sparkmine.operators.sampled_clusters import cluster_by_sample
 from sparkmine.sources.affinity import (read_affinity_state, read_affinity_state_files, read_assignment_files, read_assignments,
                                         state_lines, validate_affinity_state, write_affinity_state)
 from sparkmine.sources.files import load_table
@@ -141,15 +142,34 @@ def run_cluster_price_series(spark: SparkSession, input_path: str, output: str,
     return out
 
 
+def cluster_many_series_job(spark: SparkSession, tables_dir: str, preference: float | None = None) -> DataFrame:
+    """Cluster the price curves without comparing every pair."""
+    return cluster_by_sample(rebased(spark, tables_dir), preference).drop("n_compared")
+
+
+def run_cluster_many_series(spark: SparkSession, input_path: str, output: str, preference: float | None = None,
+                            length: int = SERIES_LENGTH) -> DataFrame:
+    """Cluster price text files too large to compare every pair, and write ``member exemplar`` lines,
+    replacing earlier output. A line's position is its series id. Rejected lines go to ``<output>.rejected``.
+    """
+    refuse_same_path(spark, input_path, output)
+    parsed = read_series_files(spark, input_path, length)
+    found = materialize(cluster_by_sample(ser.rebase_series(parsed.rows, length, validate=False), preference), "clusters")
+    line = F.concat_ws(" ", F.col("series_id").cast("string"), F.col("exemplar_id").cast("string"))
+    found.orderBy("series_id").select(line.alias("value")).write.mode("overwrite").text(output)
+    parsed.rejected.write.mode("overwrite").parquet(output.rstrip("/") + ".rejected")
+    return found
+
+
 def user_series(events: DataFrame, length: int = 8) -> DataFrame:
-    """Per user, the values of the first ``length`` events by ``(ts, event_id)``.
+    """Per user, the values of the first ``length`` events by ``(ts, event_id)``, those without a time first.
 
-    Users with fewer events, or whose values hold a null, NaN or a zero first
-    value, are left out. ``row_number() <= length`` keeps only the first events
+    Users with fewer events, or whose values hold a null, NaN or infinite one or
+    start with zero, are left out. ``row_number() <= length`` keeps only the first events
     of each user per partition before the shuffle, so a very active user costs
     no more than any other.
     """
-    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("ts"), F.asc_nulls_last("event_id"))
+    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("ts"), F.asc_nulls_first("event_id"))
     first = (events.where(F.col("user_id").isNotNull())
              .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= length))
     grouped = first.groupBy("user_id").agg(
@@ -157,7 +177,7 @@ def user_series(events: DataFrame, length: int = 8) -> DataFrame:
     values = F.transform("_v", lambda x: x["value"])
     return (grouped.where(F.col("_c") == length)
             .select(F.col("user_id").alias("series_id"), values.alias("values"))
-            .where(~F.exists("values", lambda v: v.isNull() | F.isnan(v)) & (F.col("values")[0] != 0)))
+            .where(~F.exists("values", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))) & (F.col("values")[0] != 0)))
 
 
 def cluster_user_series_job(spark: SparkSession, tables_dir: str, length: int = 8, rounds: int = 10,

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.text import DECIMAL_PATTERN, double_text, strip_final_cr
 
-# A number as the state files may hold it: a decimal, or a NaN/infinity token.
-_ANY_NUMBER = rf"({DECIMAL_PATTERN}|[+-]?(NaN|Infinity|inf))"
+# A number as the state files may hold it: a decimal, or in any letter case NaN or a signed infinity.
+_ANY_NUMBER = rf"({DECIMAL_PATTERN}|(?i:nan|[+-]?inf(inity)?))"
 _CELL = rf"^{_ANY_NUMBER}#{_ANY_NUMBER}#{_ANY_NUMBER}$"
 _HEAD = r"^-?[0-9]+@"
 

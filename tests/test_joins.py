@@ -3,6 +3,7 @@ import os
 import pytest
 from oracle import assert_same_rows, sql_rows
 
+from sparkmine.operators import joins
 from sparkmine.plans import order_jobs as jobs
 from sparkmine.sources.orders import read_facts, read_lookup
 
@@ -99,3 +100,9 @@ def test_large_lookup_falls_back_to_shuffle_join(spark, sf001, monkeypatch):
         assert_same_rows(df, want)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_quantities_too_large_to_total_are_reported(spark):
+    rows = [("p", "d", q) for q in ("3", "-1", "1.5", "+2", "", None, "9223372036854775807", "99999999999999999999", "-9223372036854775807")]
+    joined = spark.createDataFrame(rows, "product_id string, f1 string, f3 string")
+    assert [tuple(r) for r in joins.daily_quantities(joined).collect()] == [("p", "d", 9, 2, 5)]

@@ -269,3 +269,20 @@ def test_no_sentinel_for_very_negative_scores(spark):
     s = [[-1e12, -2e12], [-3e12, -1e12]]
     top = {r["i"]: (r["max1"], r["max2"], r["argmax"]) for r in ap.row_top2(_state(spark, s)).collect()}
     assert top == {0: (-1e12, -2e12, 0), 1: (-1e12, -3e12, 1)}
+
+
+def test_user_series_start_with_events_without_a_time(spark):
+    inf = float("inf")
+    events = [(1, 9, None, 5.0), (1, 2, 20, 2.0), (1, 3, 10, 1.0), (1, 4, 10, 7.0),
+              (2, 1, 1, 1.0), (2, 2, 2, inf), (2, 3, 3, 1.0), (3, 1, 1, 1.0), (3, 2, 2, 2.0), (3, 3, 3, 3.0), (3, 4, 4, inf),
+              (4, 1, 1, 0.0), (4, 2, 2, 1.0), (4, 3, 3, 1.0), (5, 1, 1, 1.0), (None, 1, 1, 1.0), (6, 1, 1, 1.0), (6, 2, 2, -inf), (6, 3, 3, 1.0)]
+    df = spark.createDataFrame(events, "user_id long, event_id long, ts long, value double")
+    got = {r.series_id: r["values"] for r in jobs.user_series(df, 3).collect()}
+    assert got == {1: [5.0, 1.0, 7.0], 3: [1.0, 2.0, 3.0]}
+
+
+@pytest.mark.parametrize("value,problem", [("nan", "not_finite"), ("NAN", "not_finite"), ("Inf", "not_finite"), ("-infinity", "not_finite"),
+                                           ("+INF", "not_finite"), ("-nan", "bad_line"), ("1e3", None), ("x", "bad_line")])
+def test_saved_states_may_write_special_numbers_in_any_case(spark, value, problem):
+    lines = spark.createDataFrame([(0, f"0@{value}#1#0 0#2#0"), (1, "1@0#2#0 0#1#0")], "line_no long, line string")
+    assert [tuple(r) for r in validate_affinity_state(lines).collect()] == ([(0, problem)] if problem else [])
