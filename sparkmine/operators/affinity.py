@@ -2,21 +2,22 @@
 
 One round is a responsibility update (needs each row's best and second-best
 ``a + s``) followed by an availability update (needs each column's sum of
-positive responsibilities and its diagonal). Both summaries are grouped
-aggregates that combine map-side into one row per matrix row or column -
-N rows for an N x N state - and are joined back by broadcast when their
-measured size allows, so after one initial spread by row (see :func:`spread`)
-the N^2 cells are never shuffled again. Each round's state
-is written as a Parquet table in the shared checkpoint folder, so the plan
-does not grow with the round count and a run can resume after a failure.
+positive responsibilities and its diagonal). The single steps are given here as
+operators over cells. Runs of many rounds pack the state into one row of arrays per
+matrix row (:mod:`sparkmine.operators.affinity_rows`), which is read twice a
+round and never shuffled. Each round's state is written as a Parquet table in the
+shared checkpoint folder, so the plan does not grow with the round count and a run
+can resume after a failure.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.sizing import broadcast_if_few
+from sparkmine.operators import affinity_rows
 from sparkmine.session import work_folder
 from sparkmine.sources import snapshots
 
@@ -88,12 +89,12 @@ def affinity_round(state: DataFrame, damping: float = 0.5, n_rows: int | None =
     return update_availability(with_r, damping, n_rows).select(*STATE_COLS)
 
 
-# Target number of state cells per partition; a round touches every cell four times.
+# Target number of state cells per partition.
 CELLS_PER_PARTITION = 250_000
 
 
-def spread(state: DataFrame, n_rows: int) -> DataFrame:
-    """Hash-partition the state by row over enough partitions for its N x N cells.
+def state_partitions(state: DataFrame, n_rows: int) -> int:
+    """How many partitions the N x N cells are spread over.
 
     The count follows the data (one partition per ``CELLS_PER_PARTITION``
     cells) and, once there are at least 50,000 cells per core, never drops
@@ -101,16 +102,36 @@ def spread(state: DataFrame, n_rows: int) -> DataFrame:
     partitions still uses every core while a tiny one is not split into
     near-empty tasks.
     """
-    spark = state.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = state.sparkSession.sparkContext.defaultParallelism
     cells = n_rows * n_rows
-    parts = max(-(-cells // CELLS_PER_PARTITION), min(2 * cores, -(-cells // 50_000)), 1)
-    return state.repartition(parts, "i")
+    return max(-(-cells // CELLS_PER_PARTITION), min(2 * cores, -(-cells // 50_000)), 1)
+
+
+class Rounds:
+    """How a run keeps its state: packed into rows while every task can hold the column sums, else as cells."""
+
+    def __init__(self, state: DataFrame, damping: float):
+        self.damping = damping
+        columns = state.select("k").distinct()
+        self.n_rows = columns.count()
+        self.packed = self.n_rows <= affinity_rows.MOST_POINTS
+        self.points = np.sort(columns.toArrow().column("k").to_numpy()) if self.packed else None
+
+    def start(self, state: DataFrame) -> DataFrame:
+        parts = state_partitions(state, self.n_rows)
+        cells = state.select(*STATE_COLS)
+        return affinity_rows.pack_rows(cells, parts) if self.packed else cells.repartition(parts, "i")
+
+    def next(self, current: DataFrame) -> DataFrame:
+        if self.packed:
+            return affinity_rows.affinity_round(current, self.points, self.damping)
+        return affinity_round(current, self.damping, self.n_rows)
 
+    def cells(self, current: DataFrame) -> DataFrame:
+        return affinity_rows.unpack_rows(current) if self.packed else current.select(*STATE_COLS)
 
-def state_rows(state: DataFrame) -> int:
-    """Number of matrix rows, which sizes the per-row and per-column summaries."""
-    return state.select("i").distinct().count()
+    def exemplars(self, current: DataFrame) -> DataFrame:
+        return affinity_rows.exemplars(current) if self.packed else assign_exemplars(current, self.n_rows)
 
 
 def _check_inputs(state: DataFrame, damping: float, run_dir: str) -> None:
@@ -145,26 +166,25 @@ def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.
     run_dir = run_dir or work_folder(spark, "affinity")
     if given:
         _check_inputs(state, damping, run_dir)
+    run = Rounds(state, damping)
     done = [v for v in snapshots.complete_versions(spark, run_dir) if v <= rounds]
     written: list[int] = []
     if done:
         t = done[-1]
         current = spark.read.parquet(snapshots.version_path(run_dir, t))
-        n_rows = state_rows(current)
     else:
         t = 0
-        n_rows = state_rows(state)
-        current = snapshots.commit(spread(state.select(*STATE_COLS), n_rows), run_dir, 0)
+        current = snapshots.commit(run.start(state), run_dir, 0)
         written.append(0)
     while t < rounds:
         t += 1
-        current = snapshots.commit(affinity_round(current, damping, n_rows), run_dir, t)
+        current = snapshots.commit(run.next(current), run_dir, t)
         if not keep_rounds:
             for v in written:
                 snapshots.drop_version(spark, run_dir, v)
             written = []
         written.append(t)
-    return current.select(*STATE_COLS)
+    return run.cells(current)
 
 
 def assign_exemplars(state: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -190,16 +210,16 @@ def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
     """
     spark = state.sparkSession
     run_dir = work_folder(spark, "affinity")
-    n_rows = state_rows(state)
-    previous = snapshots.commit(spread(state.select(*STATE_COLS), n_rows), run_dir, 0)
+    run = Rounds(state, damping)
+    previous = snapshots.commit(run.start(state), run_dir, 0)
     unchanged = 0
     rounds = 0
     while rounds < max_rounds:
-        current = snapshots.commit(affinity_round(previous, damping, n_rows), run_dir, rounds + 1)
+        current = snapshots.commit(run.next(previous), run_dir, rounds + 1)
         rounds += 1
         if rounds > 1:
-            before = assign_exemplars(previous, n_rows).withColumnRenamed("exemplar", "_before")
-            now = assign_exemplars(current, n_rows)
+            before = run.exemplars(previous).withColumnRenamed("exemplar", "_before")
+            now = run.exemplars(current)
             changed = (now.join(before, "i", "full")
                        .where(~F.col("exemplar").eqNullSafe(F.col("_before"))).limit(1).count())
             unchanged = 0 if changed else unchanged + 1
@@ -208,4 +228,4 @@ def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
         previous = current
         if unchanged >= stable:
             break
-    return previous.select(*STATE_COLS), rounds
+    return run.cells(previous), rounds
