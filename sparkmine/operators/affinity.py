@@ -3,7 +3,7 @@
 One round is a responsibility update (needs each row's best and second-best
 ``a + s``) followed by an availability update (needs each column's sum of
 positive responsibilities and its diagonal). The single steps are given here as
-operators over cells. Runs of many rounds pack the state into one row of arrays per
+operators over cells. Runs of many rounds pack the state into one table row per
 matrix row (:mod:`sparkmine.operators.affinity_rows`), which is read twice a
 round and never shuffled. Each round's state is written as a Parquet table in the
 shared checkpoint folder, so the plan does not grow with the round count and a run
@@ -153,14 +153,25 @@ def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.
 
     Every round's state is written as a Parquet version under ``run_dir`` (a
     new folder under the checkpoint root by default); version 0 is the
-    starting state. This cuts the lineage each round, lets later scans read
-    only the columns they need, and makes the run resumable: called again with
-    the same ``run_dir`` it continues from the newest complete version, and a
-    version cut off mid-write is ignored. A ``run_dir`` of a run with another
-    state or damping is refused. Unless ``keep_rounds`` is set,
-    versions this call wrote are removed once superseded. The input is never
-    modified.
+    starting state. This cuts the lineage each round and makes the run
+    resumable: called again with the same ``run_dir`` it continues from the
+    newest complete version, and a version cut off mid-write is ignored. A
+    ``run_dir`` of a run with another state or damping is refused. Unless
+    ``keep_rounds`` is set, versions this call wrote are removed once
+    superseded. The input is never modified.
     """
+    run, current = _run_rounds(state, rounds, damping, run_dir, keep_rounds)
+    return run.cells(current)
+
+
+def exemplars_after(state: DataFrame, rounds: int = 10, damping: float = 0.5) -> DataFrame:
+    """``i, exemplar`` after ``rounds`` rounds: :func:`assign_exemplars` without the final state's cells."""
+    run, current = _run_rounds(state, rounds, damping)
+    return run.exemplars(current)
+
+
+def _run_rounds(state: DataFrame, rounds: int, damping: float, run_dir: str | None = None,
+                keep_rounds: bool = False) -> tuple[Rounds, DataFrame]:
     spark = state.sparkSession
     given = run_dir is not None
     run_dir = run_dir or work_folder(spark, "affinity")
@@ -184,7 +195,7 @@ def affinity_propagation(state: DataFrame, rounds: int = 10, damping: float = 0.
                 snapshots.drop_version(spark, run_dir, v)
             written = []
         written.append(t)
-    return run.cells(current)
+    return run, current
 
 
 def assign_exemplars(state: DataFrame, n_rows: int | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Affinity propagation rounds over a state packed into one row of arrays per matrix row.
+"""Affinity propagation rounds over a state packed into one table row per matrix row.
 
 What a responsibility needs lies in its own matrix row, so no join or shuffle finds
 the row's best values. A round reads the state twice: once to add up the new
 responsibilities of every column, and once to make the new state with these sums at
-hand. Only the sums, one per column and task, cross the network.
+hand. Only the sums, one per column and task, cross the network. The numbers of a
+matrix row are kept as their bytes, which are written and read as a whole.
 """
 
 from __future__ import annotations
@@ -19,29 +20,45 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW_SCHEMA = "i bigint, k array<bigint>, s array<double>, a array<double>, r array<double>"
+ROW_SCHEMA = "i bigint, k binary, s binary, a binary, r binary"
+CELL_SCHEMA = "i bigint, k bigint, s double, a double, r double"
+
 
 # Points whose column sums (24 bytes each) are sent to every task; a state of more has over 6 * 10^12 cells.
 MOST_POINTS = 2_500_000
 
 
 def pack_rows(state: DataFrame, partitions: int) -> DataFrame:
-    """Cells ``i, k, s, a, r`` as rows of arrays in ascending ``k``."""
-    cells = F.sort_array(F.collect_list(F.struct("k", "s", "a", "r"))).alias("_cells")
-    packed = state.repartition(partitions, "i").groupBy("i").agg(cells)
-    return packed.select("i", *(F.col(f"_cells.{c}").alias(c) for c in "ksar"))
+    """Cells ``i, k, s, a, r`` as packed rows in ascending ``k``."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column("cells")
+            ends = np.append(0, np.cumsum(cells.value_lengths().to_numpy())).tolist()
+            flat = [c.to_numpy() for c in cells.flatten().flatten()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("i"), *(pa.array([c[at:end].tobytes() for at, end in zip(ends[:-1], ends[1:])], pa.binary()) for c in flat)],
+                ["i", "k", "s", "a", "r"])
 
-def unpack_rows(rows: DataFrame) -> DataFrame:
-    return rows.select("i", F.inline(F.arrays_zip("k", "s", "a", "r"))).select("i", "k", "s", "a", "r")
+    cells = F.sort_array(F.collect_list(F.struct("k", "s", "a", "r"))).alias("cells")
+    return state.repartition(partitions, "i").groupBy("i").agg(cells).mapInArrow(pack, ROW_SCHEMA)
 
 
 def matrix_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Each row's ``i`` and its arrays ``k, s, a, r``."""
-    ends = np.append(0, np.cumsum(batch.column("k").value_lengths().to_numpy()))
-    flat = [batch.column(c).flatten().to_numpy() for c in "ksar"]
-    for i, at, end in zip(batch.column("i").to_pylist(), ends[:-1], ends[1:]):
-        yield i, [c[at:end] for c in flat]
+    """Each row's ``i`` and its numbers ``k, s, a, r``."""
+    for n, i in enumerate(batch.column("i").to_pylist()):
+        yield i, [np.frombuffer(batch.column(c)[n].as_buffer(), np.int64 if c == "k" else np.float64) for c in "ksar"]
+
+
+def unpack_rows(rows: DataFrame) -> DataFrame:
+    """The cells ``i, k, s, a, r`` of packed rows."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, numbers in matrix_rows(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(numbers[0]), i)), *map(pa.array, numbers)], ["i", "k", "s", "a", "r"])
+
+    return rows.select("i", "k", "s", "a", "r").mapInArrow(unpack, CELL_SCHEMA)
 
 
 def responsibilities(s: np.ndarray, a: np.ndarray, r: np.ndarray, damping: float) -> np.ndarray:
@@ -87,17 +104,15 @@ def next_rows(rows: DataFrame, points: np.ndarray, total: np.ndarray, own: np.nd
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         points, total, own = shared.value
         for batch in batches:
-            new_a, new_r = [np.zeros(0)], [np.zeros(0)]
+            new_a, new_r = [], []
             for i, (k, s, a, r) in matrix_rows(batch):
                 new, at = responsibilities(s, a, r, damping), places(k, points)
                 rest = total[at] - np.maximum(new, 0.0)
                 available = np.fmin(0.0, own[at] + rest - np.fmax(own[at], 0.0))
                 available = np.where(k == i, rest, available)
-                new_a.append(damping * a + (1.0 - damping) * available)
-                new_r.append(new)
-            ends = pa.array(np.append(0, np.cumsum(batch.column("k").value_lengths().to_numpy())), pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in (new_a, new_r)]
-            yield pa.RecordBatch.from_arrays([batch.column("i"), batch.column("k"), batch.column("s"), *lists], ["i", "k", "s", "a", "r"])
+                new_a.append((damping * a + (1.0 - damping) * available).tobytes())
+                new_r.append(new.tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(new_a, pa.binary()), pa.array(new_r, pa.binary())], ["i", "k", "s", "a", "r"])
 
     return rows.select("i", "k", "s", "a", "r").mapInArrow(update, ROW_SCHEMA)
 

@@ -107,8 +107,7 @@ def cluster_rebased(series: DataFrame, rounds: int = 10, damping: float = 0.5,
     sp = SeriesPairs(series)
     pref = sp.preference() if preference is None else preference
     state = ser.similarity_matrix(sp.pairs, sp.series, pref)
-    final = ap.affinity_propagation(state, rounds, damping)
-    return ap.assign_exemplars(final).select(F.col("i").alias("series_id"), F.col("exemplar").alias("exemplar_id"))
+    return ap.exemplars_after(state, rounds, damping).select(F.col("i").alias("series_id"), F.col("exemplar").alias("exemplar_id"))
 
 
 def cluster_series_job(spark: SparkSession, tables_dir: str, rounds: int = 10, damping: float = 0.5,
