@@ -12,13 +12,15 @@ are plain DataFrame joins and aggregates and serve the per-level report.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions import kernels
-from sparkmine.functions.sizing import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
+from sparkmine.functions.sizing import estimated_bytes
+from sparkmine.functions.vertical import set_counter
 from sparkmine.session import cut_lineage, materialize
 
 ITEMSET_COLS = ["items", "freq", "support", "size"]
@@ -27,6 +29,9 @@ ITEMSET_COLS = ["items", "freq", "support", "size"]
 # come from a join on shared subsets instead.
 MAX_INLINE_VOCABULARY = 20_000
 
+# Candidates that are sent to every task at once.
+MAX_SLICE_BYTES = 64 * 1024 * 1024
+
 
 def basket_count(baskets: DataFrame) -> int:
     return baskets.count()
@@ -150,38 +155,29 @@ def _candidates_by_shared_subsets(sets: DataFrame, group_rows: int = 1_000) -> D
             .distinct().select("items", F.size("items").cast("int").alias("size")))
 
 
-def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = None,
-                    item_freq: DataFrame | None = None, item_freq_checked: bool = False) -> DataFrame:
+def itemset_support(baskets: DataFrame, candidates: DataFrame, n: int | None = None) -> DataFrame:
     """Count the baskets holding every item of each candidate, zeros included.
 
-    Each candidate is keyed by its rarest item; baskets are joined on that item
-    and kept when the candidate is a subset of the basket. Keying on the rarest
-    item keeps the join fan-out near the candidate's own support. Candidates of
-    a checked size are broadcast, so that baskets stay where they are and only
-    counts are shuffled.
+    Each task turns its baskets into one bitmap per item and intersects those of
+    every candidate, so baskets stay where they are and only counts are
+    shuffled. Candidates are sent to the tasks in slices of bounded size.
     """
     n = basket_count(baskets) if n is None else n
-    item_freq = distinct_items(baskets) if item_freq is None else item_freq
+    spark = baskets.sparkSession
     cand = candidates.select("items").distinct()
-    exploded = cand.select("items", F.explode("items").alias("item"))
-    freq_side = item_freq.select("item", "freq")
-    if not item_freq_checked:
-        freq_side = broadcast_if_small(freq_side, ["item"])
-    keyed = (exploded.join(freq_side, "item")
-             .groupBy("items").agg(F.min(F.struct("freq", "item")).alias("_k"))
-             .select("items", F.col("_k.item").alias("key_item")))
-    basket_keys = baskets.select(F.col("items").alias("basket"), F.explode("items").alias("key_item"))
-    _, size = estimated_bytes(keyed.select(F.array_join("items", " ").alias("text")), ["text"], fixed_bytes_per_row=128)
-    if size <= DEFAULT_BROADCAST_BYTES:
-        keyed = F.broadcast(keyed)
-    else:
-        key_items = keyed.select("key_item").distinct()
-        basket_keys = basket_keys.join(broadcast_if_small(key_items, ["key_item"]), "key_item")
-    hits = (basket_keys.join(keyed, "key_item")
-            .where(F.size(F.array_except("items", "basket")) == 0)
-            .groupBy("items").agg(F.count(F.lit(1)).alias("freq")))
-    counted = cand.join(hits, "items", "left").select("items", F.coalesce("freq", F.lit(0)).alias("freq"))
-    return _with_support(counted, n)
+    _, size = estimated_bytes(cand.select(F.array_join("items", " ").alias("text")), ["text"], fixed_bytes_per_row=64)
+    slices = math.ceil(size / MAX_SLICE_BYTES)
+    if slices > 1:
+        cand = materialize(cand, "candidates")
+    hits = []
+    for k in range(slices):
+        own = cand.where(F.pmod(F.xxhash64("items"), F.lit(slices)) == k).toArrow().column("items").combine_chunks()
+        if len(own):
+            hits.append(baskets.select("items").mapInArrow(set_counter(spark.sparkContext.broadcast(own)), "items array<string>, freq bigint"))
+    if not hits:
+        return _with_support(cand.select("items", F.lit(0).alias("freq")), max(n, 1))
+    counted = reduce(DataFrame.unionByName, hits).groupBy("items").agg(F.sum("freq").alias("freq"))
+    return _with_support(cand.join(counted, "items", "left").select("items", F.coalesce("freq", F.lit(0)).alias("freq")), n)
 
 
 def itemset_levels(baskets: DataFrame, min_support: float, n: int | None = None) -> DataFrame:
@@ -196,7 +192,6 @@ def itemset_levels(baskets: DataFrame, min_support: float, n: int | None = None)
     baskets = cut_lineage(baskets.select("items"))
     freq_items = cut_lineage(distinct_items(baskets))
     n_items = freq_items.count()
-    freq_side = broadcast_if_small(freq_items, ["item"])
     level = cut_lineage(freq_items.where(F.col("freq") >= c).select(F.array("item").alias("items"), "freq"))
     rows = []
     n_freq = level.count()
@@ -207,7 +202,7 @@ def itemset_levels(baskets: DataFrame, min_support: float, n: int | None = None)
         cands = cut_lineage(candidate_itemsets(prev))
         n_cand = cands.count()
         if n_cand:
-            counted = itemset_support(baskets, cands, n, freq_side, item_freq_checked=True)
+            counted = itemset_support(baskets, cands, n)
             nxt = cut_lineage(counted.where(F.col("freq") >= c).select("items", "freq"))
         else:
             nxt = prev.limit(0)

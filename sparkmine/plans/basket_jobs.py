@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.sizing import broadcast_if_small
 from sparkmine.operators import itemsets as ops
+from sparkmine.operators.recommendations import recommend_items
 from sparkmine.sources.baskets import read_baskets
 from sparkmine.sources.files import load_table
 from sparkmine.sources.writers import export_text
@@ -81,6 +82,12 @@ def association_rules_job(spark: SparkSession, tables_dir: str, min_support: flo
     return ops.association_rules(ops.frequent_itemsets(b, min_support, n), n, min_confidence)
 
 
+def recommend_basket_items_job(spark: SparkSession, tables_dir: str, k: int = 3, min_support: float = DEFAULT_MIN_SUPPORT,
+                               min_confidence: float = 0.3) -> DataFrame:
+    """The ``k`` items that the rules of all baskets most expect in each basket and that it lacks."""
+    return recommend_items(baskets(spark, tables_dir), association_rules_job(spark, tables_dir, min_support, min_confidence), k)
+
+
 def approx_frequent_items_job(spark: SparkSession, tables_dir: str, min_support: float = DEFAULT_MIN_SUPPORT,
                               error: float = 0.001) -> DataFrame:
     return ops.approx_frequent_items(baskets(spark, tables_dir), min_support, error)
@@ -200,6 +207,12 @@ FROM r JOIN frequent a ON a.items = list_filter(r.s, lambda x: x <> r.consequent
        JOIN frequent c ON c.items = [r.consequent]
 WHERE r.sf / a.freq >= 0.3"""
 
+RECOMMEND_BASKET_ITEMS_SQL = f"""{ASSOCIATION_RULES_SQL.replace("SELECT list_filter", ", rules AS (SELECT list_filter", 1)}),
+best AS (SELECT basket_id, consequent AS item, max(confidence) AS confidence
+         FROM b JOIN rules ON list_has_all(b.items, antecedent) AND NOT list_contains(b.items, consequent) GROUP BY ALL)
+SELECT basket_id, rank::INTEGER AS rank, item, confidence
+FROM (SELECT *, row_number() OVER (PARTITION BY basket_id ORDER BY confidence DESC, item) AS rank FROM best) WHERE rank <= 3"""
+
 _ORDER_BASKETS_SQL = """SELECT l_orderkey AS basket_id,
     list_sort(list_distinct(list_filter(list({attr}), lambda x: x IS NOT NULL))) AS items
     FROM lineitem LEFT JOIN part ON l_partkey = p_partkey GROUP BY l_orderkey"""

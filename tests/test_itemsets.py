@@ -114,11 +114,11 @@ def test_candidate_generation_methods_agree(spark, sf001):
             assert inline == sorted(r["items"] for r in joined.collect())
 
 
-def test_support_is_the_same_with_candidates_too_large_to_broadcast(spark, sf001, monkeypatch):
+def test_support_is_the_same_with_candidates_too_large_to_broadcast_at_once(spark, sf001, monkeypatch):
     b = jobs.baskets(spark, sf001)
     candidates = ops.candidate_itemsets(ops.frequent_items(b, 0.03))
     small = sorted(map(tuple, ops.itemset_support(b, candidates).select("items", "freq").collect()))
-    monkeypatch.setattr(ops, "DEFAULT_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ops, "MAX_SLICE_BYTES", 1000)
     assert small == sorted(map(tuple, ops.itemset_support(b, candidates).select("items", "freq").collect()))
 
 
