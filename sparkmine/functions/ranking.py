@@ -121,16 +121,9 @@ def values_at_ranks(df: DataFrame, value_col: str, ranks: list[int],
 
 
 def _value_at_rank_by_counts(vals: DataFrame, rank: int) -> float:
-    """Value at ``rank`` via per-value counts, ordered and summed on the cluster."""
-    counts = vals.groupBy("v").count()
-    idx = consecutive_index(counts, [F.col("v").asc()], "pos")
-    with_cum = idx.select("v", "count", "pos")
-    # cumulative counts over the (distinct, usually few) values
-    from pyspark.sql import Window
-    w = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    hit = (with_cum.withColumn("cum", F.sum("count").over(w))
-           .where(F.col("cum") > rank).orderBy("pos").limit(1).collect())
-    return hit[0]["v"]
+    """Value at ``rank``: the one whose count, added to those of all smaller values, first exceeds it."""
+    counts = running_total_before(vals.groupBy("v").count(), [F.col("v")], "count", "before")
+    return counts.where((F.col("before") <= rank) & (F.col("before") + F.col("count") > rank)).first()["v"]
 
 
 def exact_median(df: DataFrame, value_col: str, total: int | None = None) -> float:

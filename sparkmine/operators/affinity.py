@@ -16,9 +16,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.ranking import consecutive_index
 from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.operators import affinity_rows
-from sparkmine.session import work_folder
+from sparkmine.session import materialize, work_folder
 from sparkmine.sources import snapshots
 
 STATE_COLS = ["i", "k", "s", "a", "r"]
@@ -209,6 +210,48 @@ def assign_exemplars(state: DataFrame, n_rows: int | None = None) -> DataFrame:
             .groupBy("i").agg(F.min(F.when(v == F.col("_best"), F.col("k"))).alias("exemplar")))
 
 
+def refine_exemplars(state: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``i, first_exemplar, exemplar``: every exemplar stands for itself, every other point goes to its most similar one.
+
+    ``assigned`` (``i, exemplar``) is an assignment of the points of ``state``, in which an exemplar may point elsewhere. The
+    final exemplars are the points that name themselves, or all that are named if none does; of equally
+    similar ones the lowest counts. Refining the result again changes nothing.
+    """
+    assigned = materialize(assigned, "assigned-points")
+    final = assigned.where("i = exemplar").select(F.col("i").alias("k"))
+    n_final = final.count()
+    if not n_final:
+        final = assigned.select(F.col("exemplar").alias("k")).distinct()
+        n_final = final.count()
+    near = (state.select("i", "k", "s").join(broadcast_if_few(final, n_final, 8), "k", "left_semi")
+            .groupBy("i").agg(F.max(F.struct("s", (-F.col("k")).alias("k"))).alias("_best")))
+    own = final.select(F.col("k").alias("i"), F.lit(True).alias("_own"))
+    return (assigned.join(near, "i", "left").join(broadcast_if_few(own, n_final, 8), "i", "left")
+            .select("i", F.col("exemplar").alias("first_exemplar"), F.when(F.col("_own"), F.col("i")).otherwise(-F.col("_best.k")).alias("exemplar")))
+
+
+def preference_sweep(state: DataFrame, preferences: dict[float, float], rounds: int = 50, damping: float = 0.5) -> DataFrame:
+    """``factor, preference, n_clusters, n_singletons, largest`` for each ``{factor: preference}``.
+
+    The state's similarities are propagated from zero messages with each preference
+    on the diagonal. All preferences run together, as separate parts of one state.
+    """
+    parts = F.array(*(F.struct(F.lit(n).alias("part"), F.lit(float(f)).alias("factor"), F.lit(float(preferences[f])).alias("preference"))
+                      for n, f in enumerate(sorted(preferences))))
+    points = materialize(consecutive_index(state.select(F.col("i").alias("point")).distinct(), [F.col("point")], "place"), "points")
+    n_points = points.count()
+    row, column = (broadcast_if_few(points.select(F.col("point").alias(c), F.col("place").alias(f"_{c}")), n_points, 16) for c in "ik")
+    numbered = state.select("i", "k", "s").join(row, "i").join(column, "k")
+    value = F.when(F.col("i") == F.col("k"), F.col("preference")).otherwise(F.col("s"))
+    copies = numbered.select("*", F.inline(parts)).select(                       # one copy for each preference
+        *((F.col(f"_{c}") + F.col("part") * n_points).alias(c) for c in "ik"), value.alias("s"), F.lit(0.0).alias("a"), F.lit(0.0).alias("r"))
+    named = exemplars_after(copies, rounds, damping)
+    sizes = named.groupBy("exemplar").agg(F.count(F.lit(1)).alias("size"))
+    part = F.get(parts, F.floor(F.col("exemplar") / max(n_points, 1)).cast("int"))
+    return sizes.select("size", part.alias("_part")).select("size", "_part.*").groupBy("factor", "preference").agg(
+        F.count(F.lit(1)).alias("n_clusters"), F.count_if(F.col("size") == 1).alias("n_singletons"), F.max("size").alias("largest"))
+
+
 def run_until_stable(state: DataFrame, stable: int = 10, max_rounds: int = 200,
                      damping: float = 0.5) -> tuple[DataFrame, int]:
     """Run rounds until the assignment has stayed the same for ``stable`` rounds.

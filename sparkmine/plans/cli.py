@@ -45,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("rounds", type=int)
     p.add_argument("state_dir")
     p.add_argument("result_dir")
+    p = sub.add_parser("refine-clusters")
+    p.add_argument("rounds", type=int)
+    p.add_argument("state_dir")
+    p.add_argument("result_dir")
     p = sub.add_parser("cluster-price-series")
     p.add_argument("input")
     p.add_argument("output")
@@ -77,6 +81,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "run-affinity-rounds":
         from sparkmine.plans.series_jobs import run_affinity_rounds
         run_affinity_rounds(spark, args.rounds, args.state_dir, args.result_dir)
+    elif args.job == "refine-clusters":
+        from sparkmine.plans.series_jobs import run_refine_clusters
+        run_refine_clusters(spark, args.rounds, args.state_dir, args.result_dir)
     elif args.job == "cluster-price-series":
         from sparkmine.plans.series_jobs import run_cluster_price_series
         run_cluster_price_series(spark, args.input, args.output, args.rounds, args.preference)

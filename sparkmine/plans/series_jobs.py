@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.ranking import consecutive_index
+from sparkmine.functions.ranking import consecutive_index, exact_median
 from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.operators import affinity as ap
 from sparkmine.operators import clusters as cl
@@ -293,6 +293,30 @@ def run_affinity_rounds_job(spark: SparkSession, tables_dir: str, rounds: int =
     return _assignment_lines(ap.assign_exemplars(final))
 
 
+def refine_clusters_job(spark: SparkSession, tables_dir: str, rounds: int = 10, damping: float = 0.5) -> DataFrame:
+    """Cluster a saved state, then let every exemplar stand for itself."""
+    given = state(spark, tables_dir)
+    return ap.refine_exemplars(given, ap.exemplars_after(given, rounds, damping))
+
+
+def run_refine_clusters(spark: SparkSession, rounds: int, state_dir: str, result_dir: str, damping: float = 0.5) -> DataFrame:
+    """Run rounds on a saved state folder, refine the clusters and write ``i exemplar`` lines to
+    ``result_dir``, replacing earlier output. The state folder is only read."""
+    refuse_same_path(spark, state_dir, result_dir)
+    given = read_affinity_state_files(spark, state_dir)
+    refined = materialize(ap.refine_exemplars(given, ap.exemplars_after(given, rounds, damping)), "refined-clusters")
+    _assignment_lines(refined).orderBy("i").select(F.col("export_line").alias("value")).write.mode("overwrite").text(result_dir)
+    return refined
+
+
+def preference_sweep_job(spark: SparkSession, tables_dir: str, factors: tuple[float, ...] = (0.5, 1.0, 2.0, 4.0), rounds: int = 50,
+                         damping: float = 0.5) -> DataFrame:
+    """How many clusters a saved state's similarities give at multiples of their median as the preference."""
+    given = state(spark, tables_dir)
+    median = exact_median(given.where("i <> k"), "s")
+    return ap.preference_sweep(given, {f: f * median for f in factors}, rounds, damping)
+
+
 def _assignment_lines(assigned: DataFrame) -> DataFrame:
     return assigned.select("i", "exemplar", F.concat_ws(" ", F.col("i").cast("string"),
                                                         F.col("exemplar").cast("string")).alias("export_line"))

@@ -3,8 +3,9 @@
 Spark's text scan gives no line numbers, so they are rebuilt from the split
 metadata: within one split, rows keep file order and
 ``monotonically_increasing_id`` grows by one per row; the splits of a file are
-ordered by their start byte. Only the small per-split and per-file summaries
-are aggregated, so a huge file never lands in one task.
+ordered by their start byte. One scan counts the lines of every split; these
+counts are written once, and everything else is worked out from them, so a huge
+file never lands in one task and the text is read once more, for its lines.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.ranking import running_total_before
 from sparkmine.functions.sizing import broadcast_if_few
+from sparkmine.session import materialize
 
 
 def decoded_path(c):
@@ -39,9 +41,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    splits = raw.groupBy("_uri", "_block").agg(
+    splits = materialize(raw.groupBy("_uri", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
+    ), "text-splits")
     before = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     files = splits.groupBy("_uri").agg(F.sum("_n").alias("_file_rows"))
