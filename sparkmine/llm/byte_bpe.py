@@ -10,6 +10,7 @@ length and even a match of a million bytes takes no quadratic time.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.text_chunks import MAX_REMEMBERED, ChunkEncoder, in_runs, result_schema
+from sparkmine.llm.text_chunks import MAX_REMEMBERED, ChunkEncoder, in_runs, result_schema, worker_memory
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -86,9 +87,11 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     A null or empty text has no ids. Repeated rows and null ids are encoded like
     any other; other columns are not read.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    table_of_file = read_ranks(ranks_file)
+    ranks = docs.sparkSession.sparkContext.broadcast(table_of_file)
+    name = f"byte pairs {hashlib.sha256(repr(table_of_file).encode()).hexdigest()}"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_encoder() -> ChunkEncoder:
         matches = regex.compile(SPLIT_PATTERN).findall
         table = ranks.value
         merged: dict[str, list[int]] = {}
@@ -105,7 +108,10 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                     ids += found
                 yield ids
 
-        encoder = ChunkEncoder(new_chunks)
+        return ChunkEncoder(new_chunks)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_memory(name, make_encoder)
         for batch in batches:
             at = 0
             for run in in_runs(batch.column(1)):

@@ -11,6 +11,7 @@ several islands, Spark rows that exchange their best packing between epochs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -23,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkmine.llm.text_chunks import ChunkEncoder, in_runs, result_schema
+from sparkmine.llm.text_chunks import ChunkEncoder, in_runs, result_schema, worker_memory
 from sparkmine.session import materialize
 
 # Documents packed together. Groups of this size waste well under one percent of their sequences.
 GROUP_ROWS = 8192
 
+# Encoded chunks that a Python worker keeps for its later tasks, of about 200 bytes each.
+MAX_REMEMBERED = 600_000
+
 # How byte-level vocabularies write a space.
 SPACE_SIGN = "\u0120"
 
@@ -44,9 +48,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     as little-endian 32-bit integers. Repeated rows and null ids are cut like any other.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+        text = f.read()
+    model = docs.sparkSession.sparkContext.broadcast(text)
+    name = f"tokenizer {hashlib.sha256(text.encode()).hexdigest()}"
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_encoder() -> ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"       # a task has one core
         tokenizer = Tokenizer.from_str(model.value)
         tokenizer.encode_special_tokens = True
@@ -72,7 +78,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                 else:
                     yield from new_chunks(some)
 
-        encoder = ChunkEncoder(new_chunks, later_chunks)
+        return ChunkEncoder(new_chunks, later_chunks, MAX_REMEMBERED)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_memory(name, make_encoder)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, rows, out = 0, [], []

@@ -9,7 +9,10 @@ wherever it stands. Most of a corpus is chunks seen before.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterable
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +21,36 @@ from pyspark.sql.types import StructField, StructType
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
-# Chunks a task remembers, about: the first ones it meets, frequent ones among them.
+# Chunks a Python worker remembers, about: the first ones it meets, frequent ones among them.
 MAX_REMEMBERED = 150_000
 
 
+def worker_memory(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned to the first task that asked for ``name`` in this Python worker.
+
+    Spark gives a worker one task after the other. Task code is unpickled anew each time, but modules stay.
+    """
+    held = sys.modules.setdefault("_sparkmine_worker_memory", ModuleType("_sparkmine_worker_memory")).__dict__
+    if name not in held:
+        held[name] = make()
+    return held[name]
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian 32-bit ids through a memory of encoded chunks.
 
     ``encode_new`` takes a list of strings and returns one id sequence for each.
     ``encode_later``, where given, does the same for chunks that start with a space
     and then a character that is not white space; all but a text's first one do.
+    About ``most`` chunks are remembered.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[Iterable[int]]],
-                 encode_later: Callable[[list[str]], Iterable[Iterable[int]]] | None = None):
+                 encode_later: Callable[[list[str]], Iterable[Iterable[int]]] | None = None, most: int = MAX_REMEMBERED):
         self.encode_new = encode_new
         self.encode_later = encode_later or encode_new
         self.known: dict[str, bytes] = {}
+        self.most = most
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -42,7 +58,7 @@ class ChunkEncoder:
         heads = self.encode_new([c[0] for c in cut])
         new = list({c for chunks in cut for c in chunks[1:]} - self.known.keys())
         now = {c: np.array(ids, "<u4").tobytes() for c, ids in zip(new, self.encode_later([" " + c for c in new]))}
-        if len(self.known) < MAX_REMEMBERED:
+        if len(self.known) < self.most:
             self.known |= now
             now = {}
         of = (self.known | now if now else self.known).__getitem__
