@@ -24,14 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkmine.llm.text_chunks import ChunkEncoder, in_runs, result_schema, worker_memory
+from sparkmine.llm.text_chunks import MAX_REMEMBERED, ChunkEncoder, in_runs, result_schema, worker_memory
 from sparkmine.session import materialize
 
 # Documents packed together. Groups of this size waste well under one percent of their sequences.
 GROUP_ROWS = 8192
 
-# Encoded chunks that a Python worker keeps for its later tasks, of about 200 bytes each.
-MAX_REMEMBERED = 600_000
+# Encoded chunks that Python workers keep for later tasks when packing is all they do, of about 200 bytes each.
+KEPT_CHUNKS = 600_000
 
 # How byte-level vocabularies write a space.
 SPACE_SIGN = "\u0120"
@@ -40,12 +40,15 @@ Bins = list[list[int]]
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", kept_chunks: int = 0) -> DataFrame:
     """``id_col, piece, start, length, ids_crc32``: each document's ids and ``end_id``, cut at ``capacity``.
 
     Only the first piece of a longer document may be shorter than ``capacity``.
     A null or empty text is the end id alone. ``ids_crc32`` is taken over the ids
     as little-endian 32-bit integers. Repeated rows and null ids are cut like any other.
+
+    Encoded chunks of text are remembered within a task. With ``kept_chunks``, Python workers
+    keep about so many for their later tasks; this saves time, but holds the memory until the workers end.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         text = f.read()
@@ -78,10 +81,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                 else:
                     yield from new_chunks(some)
 
-        return ChunkEncoder(new_chunks, later_chunks, MAX_REMEMBERED)
+        return ChunkEncoder(new_chunks, later_chunks, kept_chunks or MAX_REMEMBERED)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_memory(name, make_encoder)
+        encoder = worker_memory(name, make_encoder) if kept_chunks else make_encoder()
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at, rows, out = 0, [], []
@@ -229,12 +232,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = 2, epochs: int
     return placed.select(*columns, "sequence_id", "offset").unionByName(whole.select(*columns, "sequence_id", "offset"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024, end_id: int = 2,
+                   kept_chunks: int = 0) -> DataFrame:
     """Tokenise, cut and pack ``docs`` (``doc_id, text``); see ``cut_documents`` and ``pack_pieces``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(cut_documents(docs, tokenizer_file, capacity, end_id), capacity)
+    return pack_pieces(cut_documents(docs, tokenizer_file, capacity, end_id, kept_chunks=kept_chunks), capacity)
 
 
 def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), kept_chunks=KEPT_CHUNKS)

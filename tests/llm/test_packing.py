@@ -89,3 +89,10 @@ def test_ids_are_the_tokenizers_whatever_the_white_space(spark):
     for k, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         assert found[k] == zlib.crc32(ids.tobytes()), text
+
+
+def test_kept_chunks_change_nothing(spark):
+    df = spark.createDataFrame([(k, f"one two{k % 7} three  four{k} é") for k in range(60)], "doc_id long, text string").repartition(6)
+    once = sorted(map(tuple, packing.pack_documents(df).drop("sequence_id", "offset").collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, packing.pack_documents(df, kept_chunks=20).drop("sequence_id", "offset").collect())) == once
