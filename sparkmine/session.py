@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Whether Spark removes a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "sparkmine",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -88,9 +91,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Folders that ``materialize`` wrote in this run, by their unique names.
+_written: dict[str, str] = {}
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the checkpoint root and
-    read it back: a lineage cut whose later scans read only the columns they need."""
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    read it back: a lineage cut whose later scans read only the columns they need.
+
+    Nothing reads the shuffle files of the write again, so Spark removes them at once."""
+    spark = df.sparkSession
+    path = work_folder(spark, purpose)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    _written[path.rsplit("/", 1)[1]] = path
+    return spark.read.parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        spark = table.sparkSession
+        for name in {file.rsplit("/", 2)[1] for file in table.inputFiles()} & _written.keys():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
