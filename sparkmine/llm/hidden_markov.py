@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from sparkmine.llm.language_id import is_held_out
 from sparkmine.llm.text_chunks import result_schema
 from sparkmine.llm.words import chunks, hash_words
-from sparkmine.session import materialize
+from sparkmine.session import discard, materialize
 
 STATES = 6
 FREQUENT = 10                # words met so often have emission probabilities of their own
@@ -188,6 +188,11 @@ class Block:
         return np.concatenate([emits[:1], emits[own:]]), emits[1:own]
 
 
+def in_single_precision(by_word: DataFrame) -> DataFrame:
+    """Expected counts by state as blocks fetch them; there are many copies of each."""
+    return by_word.select("key", *[F.col(c).cast("float").alias(c) for c in BY_STATE])
+
+
 def words_of_blocks(encoded: DataFrame, counts: DataFrame) -> DataFrame:
     """``of, at, key, n``: the place of each word of ``counts`` in the blocks that have it."""
     words = encoded.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
@@ -313,7 +318,7 @@ def train_pass(encoded: DataFrame, words: DataFrame, by_word: DataFrame, v: Voca
         return pa.table({"row": rows, "key": np.concatenate([np.zeros(len(fixed), np.int64), keys[block.frequent]]),
                          **dict(zip(BY_STATE, np.vstack([fixed, own]).T.copy()))})
 
-    found = per_block(encoded, words.join(by_word, "key", "left"), v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
+    found = per_block(encoded, words.join(in_single_precision(by_word), "key", "left"), v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
     summed = materialize(found.groupBy("row", "key").agg(*[F.sum(c).alias(c) for c in BY_STATE]), "expected-counts")
     total = np.zeros((1 + CLASSES + STATES + 2, STATES))
     fixed = summed.where("row >= 0").toPandas()
@@ -338,7 +343,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     expected, by_word = warm_up(texts, counts, v)
     frequent = materialize(words_of_blocks(encoded, counts.where(F.col("n") >= FREQUENT)), "frequent-words")
     for _ in range(PASSES):
-        expected, by_word = train_pass(encoded, frequent, by_word, v, expected)
+        last = by_word
+        expected, by_word = train_pass(encoded, frequent, last, v, expected)
+        discard(last)
+    discard(encoded, frequent)
 
     def score(ids: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
         counts = np.concatenate([[v.documents], n])
@@ -354,7 +362,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                          "score": forward(block.symbols, block.bounds, model) / np.log(10) + total(by_class)})
 
     asked = encode_texts(docs, id_col, text_col)
-    words = words_of_blocks(asked, counts.join(by_word, "key", "left"))
+    words = words_of_blocks(asked, counts.join(in_single_precision(by_word), "key", "left"))
     scored = per_block(asked, words, v, expected, score,
                        result_schema(docs, id_col, "n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"),
