@@ -44,6 +44,10 @@ WARM_UP_RUN = 512            # the first model learns from runs of so many token
 BLOCK_BYTES = 8 << 20        # text in a block, about; a longer text is a block of its own
 
 BY_STATE = [f"s{k}" for k in range(STATES)]
+# Blocks fetch expected counts three to a number, each as the steps of its logarithm above a least one (0: no count).
+# A step is a factor of 1.00003, and 21 bits of them reach counts beyond any corpus.
+PACKED = [f"p{k}" for k in range(0, STATES, 3)]
+CODE_BITS, LEAST_LOG, STEPS = 21, -21.0, 1 << 15
 
 
 @dataclass
@@ -188,20 +192,29 @@ class Block:
         return np.concatenate([emits[:1], emits[own:]]), emits[1:own]
 
 
-def in_single_precision(by_word: DataFrame) -> DataFrame:
-    """Expected counts by state as blocks fetch them; there are many copies of each."""
-    return by_word.select("key", *[F.col(c).cast("float").alias(c) for c in BY_STATE])
+def words_of_blocks(encoded: DataFrame) -> DataFrame:
+    """``of, at, key``: the place of each word in the blocks that have it."""
+    words = encoded.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
+    return words.select("of", "at", F.col("word.key").alias("key"))
 
 
-def words_of_blocks(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """``of, at, key, n``: the place of each word of ``counts`` in the blocks that have it."""
-    words = encoded.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word"))
-    return words.select("of", "at", F.col("word.key").alias("key")).join(counts.drop("class"), "key")
+def pack_counts(counts: DataFrame, by_word: DataFrame) -> DataFrame:
+    """``key, n`` and the packed expected counts by state of every word of ``counts``."""
+    codes = [F.when(F.log(c) > LEAST_LOG, F.round((F.log(c) - LEAST_LOG) * STEPS)).otherwise(0).cast("long") for c in BY_STATE]
+    packed = [sum((F.shiftleft(code, CODE_BITS * j) for j, code in enumerate(codes[3 * k:3 * k + 3])), F.lit(0).cast("long")).alias(p)
+              for k, p in enumerate(PACKED)]
+    return counts.select("key", "n").join(by_word.select("key", *packed), "key", "left")
+
+
+def unpack_counts(packed: list[np.ndarray]) -> np.ndarray:
+    """Expected counts by word and state."""
+    codes = np.column_stack([(packed[k // 3] >> CODE_BITS * (k % 3)) & ((1 << CODE_BITS) - 1) for k in range(STATES)])
+    return np.where(codes > 0, np.exp(codes / STEPS + LEAST_LOG), 0.0)
 
 
 def per_block(encoded: DataFrame, words: DataFrame, v: Vocabulary, e: Expected,
               work: Callable[[pa.Array, Block, Model, np.ndarray, np.ndarray], pa.Table], schema: StructType | str) -> DataFrame:
-    """Give each block the rows of its ``words`` (with expected counts by state) and call ``work`` with the ids of
+    """Give each block the rows of its ``words`` (joined with ``pack_counts``) and call ``work`` with the ids of
     its texts, the block, its model, and the hashes and training counts of its words. Other words have count 0."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -209,8 +222,7 @@ def per_block(encoded: DataFrame, words: DataFrame, v: Vocabulary, e: Expected,
         at = found["at"].to_numpy()
         keys, n, by_word = np.zeros(len(kinds), np.int64), np.zeros(len(kinds), np.int64), np.zeros((len(kinds), STATES))
         keys[at], n[at] = found["key"].to_numpy(), found["n"].to_numpy()
-        for k, c in enumerate(BY_STATE):
-            by_word[at, k] = found[c].fill_null(0).to_numpy()
+        by_word[at] = unpack_counts([found[p].fill_null(0).to_numpy() for p in PACKED])
         low, bounds = from_binary(texts["low"], np.uint16)
         tokens = low + (from_binary(texts["high"], np.uint16)[0].astype(np.uint32) << 16)
         block = Block(tokens, bounds, kinds, n, v)
@@ -307,7 +319,7 @@ def warm_up(texts: DataFrame, counts: DataFrame, v: Vocabulary) -> tuple[Expecte
     return Expected(starts, moves, shared, emits.sum(axis=0)), by_word
 
 
-def train_pass(encoded: DataFrame, words: DataFrame, by_word: DataFrame, v: Vocabulary, e: Expected) -> tuple[Expected, DataFrame]:
+def train_pass(encoded: DataFrame, words: DataFrame, known: DataFrame, v: Vocabulary, e: Expected) -> tuple[Expected, DataFrame]:
     """One Baum-Welch round over all texts: expected counts of every block, summed by Spark."""
 
     def expect(_: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
@@ -318,7 +330,7 @@ def train_pass(encoded: DataFrame, words: DataFrame, by_word: DataFrame, v: Voca
         return pa.table({"row": rows, "key": np.concatenate([np.zeros(len(fixed), np.int64), keys[block.frequent]]),
                          **dict(zip(BY_STATE, np.vstack([fixed, own]).T.copy()))})
 
-    found = per_block(encoded, words.join(in_single_precision(by_word), "key", "left"), v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
+    found = per_block(encoded, words.join(known, "key"), v, e, expect, "row int, key long, " + ", ".join(f"{c} double" for c in BY_STATE))
     summed = materialize(found.groupBy("row", "key").agg(*[F.sum(c).alias(c) for c in BY_STATE]), "expected-counts")
     total = np.zeros((1 + CLASSES + STATES + 2, STATES))
     fixed = summed.where("row >= 0").toPandas()
@@ -341,12 +353,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = materialize(count_words(encoded), "word-counts")
     v = build_vocabulary(counts, encoded.count())
     expected, by_word = warm_up(texts, counts, v)
-    frequent = materialize(words_of_blocks(encoded, counts.where(F.col("n") >= FREQUENT)), "frequent-words")
+    frequent = counts.where(F.col("n") >= FREQUENT)
+    places = materialize(words_of_blocks(encoded).join(frequent, "key", "left_semi"), "frequent-words")
     for _ in range(PASSES):
         last = by_word
-        expected, by_word = train_pass(encoded, frequent, last, v, expected)
+        expected, by_word = train_pass(encoded, places, pack_counts(frequent, last), v, expected)
         discard(last)
-    discard(encoded, frequent)
+    discard(encoded, places)
 
     def score(ids: pa.Array, block: Block, model: Model, keys: np.ndarray, n: np.ndarray) -> pa.Table:
         counts = np.concatenate([[v.documents], n])
@@ -362,7 +375,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                          "score": forward(block.symbols, block.bounds, model) / np.log(10) + total(by_class)})
 
     asked = encode_texts(docs, id_col, text_col)
-    words = words_of_blocks(asked, counts.join(in_single_precision(by_word), "key", "left"))
+    words = words_of_blocks(asked).join(pack_counts(counts, by_word), "key")
     scored = per_block(asked, words, v, expected, score,
                        result_schema(docs, id_col, "n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"),

@@ -163,3 +163,12 @@ def test_training_follows_long_texts_to_their_end():
     model = hidden_markov.model_from(np.ones(n), np.ones((n, n)), rng.random((5, n)), np.full(5, 0.2))
     starts, moves, _ = hidden_markov.expected_counts(symbols, bounds, model)
     assert np.isclose(starts.sum(), 2, rtol=1e-3) and np.isclose(moves.sum(), 2_998, rtol=1e-5)
+
+
+def test_packed_counts_keep_their_size(spark):
+    counts = [0.0, 1e-12, 1e-6, 0.37, 12.5, 8e14]
+    rows = spark.createDataFrame([(1, *counts)], "key long, " + ", ".join(f"{c} double" for c in hidden_markov.BY_STATE))
+    known = spark.createDataFrame([(1, 0, 9), (2, 0, 3)], "key long, class int, n long")
+    found = {r.key: r for r in hidden_markov.pack_counts(known, rows).collect()}
+    got = hidden_markov.unpack_counts([np.array([found[1][p]]) for p in hidden_markov.PACKED])[0]
+    assert np.allclose(got, [0.0, 0.0, *counts[2:]], rtol=3e-5) and found[2].n == 3 and found[2][hidden_markov.PACKED[0]] is None
