@@ -33,13 +33,12 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Of rows that repeat an id one stays, too."""
-    found = near_duplicates.near_duplicates(docs).where("doc_id IS NOT NULL")
-    ids = found.groupBy("doc_id").agg(F.first("kept").alias("_kept"), (F.count(F.lit(1)) > 1).alias("_repeated"))
-    special = materialize(ids.where("NOT _kept OR _repeated"), "dropped-documents")
-    marked = docs.join(broadcast_if_few(special, special.count(), 16), "doc_id", "left")
-    single = marked.where("_kept IS NULL").select(docs.columns)
-    return single.unionByName(marked.where("_kept").select(docs.columns).dropDuplicates(["doc_id"]))
+    """One document of each group of near duplicates. Rows are told apart by a key of their own, so
+    different texts that share an id all stay."""
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    copies = near_duplicates.near_duplicates(keyed.select("key", "row.text"), id_col="key").where("NOT kept").select("key")
+    dropped = materialize(copies, "dropped-documents")
+    return keyed.join(broadcast_if_few(dropped, dropped.count(), 16), "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
