@@ -26,8 +26,6 @@ from sparkmine.llm.words import byte_classes, chunks, hash_words
 
 # Labelled documents to learn from, picked by a hash of their id.
 TRAINING_ROWS = 20_000
-# Words and word starts that the model may weigh, the most telling ones first.
-MAX_FEATURES = 5_000
 # Of the documents with a telling feature, at least this share is toxic.
 PURITY = 0.5
 
@@ -143,7 +141,7 @@ def learn(labelled: DataFrame) -> Model:
             + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / n / (1 - share))).otherwise(0.0))
     frequent = counts.where(n >= 3).select("key", F.when(F.col("t") / n >= PURITY, gain).otherwise(0.0).alias("gain")).cache()
     chance = np.log(max(2, frequent.count()))
-    best = frequent.where(F.col("gain") > chance).orderBy(F.desc("gain"), "key").limit(MAX_FEATURES).collect()
+    best = frequent.where(F.col("gain") > chance).collect()
     frequent.unpersist()
     keys = np.sort(np.array([r.key for r in best], np.int64).view(np.uint64))
 
