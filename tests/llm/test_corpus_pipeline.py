@@ -34,3 +34,11 @@ def test_odd_rows_pass_every_stage(spark, data_root):
         left = sorted((r.doc_id or 0) for r in docs.collect())
         assert left in ([], [0, 1])
         corpus_pipeline.pack_sequences(spark, docs, folder).count()
+
+
+def test_different_texts_under_one_id_stay(spark, sf01):
+    long_text = " ".join(f"word{k}" for k in range(5_000))
+    rows = [(7, "one two three"), (7, "four five six"), (8, "four five six"), (7, long_text), (9, long_text + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf01).collect()]
+    assert sorted(t[:13] for t in kept) == ["four five six", "one two three", long_text[:13]]
