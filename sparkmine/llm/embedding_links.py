@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from sparkmine.functions.sizing import broadcast_if_few
 from sparkmine.llm.groups import connected_components, spanning_links
 from sparkmine.llm.vector_blocks import matrix_from, pack_blocks, usable_vectors
-from sparkmine.session import materialize
+from sparkmine.session import discard, materialize
 
 BLOCK_ROWS = 4096
 MAX_PIVOTS = 256
 RADII = (0.25, 0.125)        # of the balls within a block; coarser balls are the pivots' work
 SLACK = 1e-3                 # more than single precision can be wrong by
+BATCH_BYTES = 1 << 26        # of block pairs handed to a Python worker at once
 
 
 @dataclass
@@ -122,11 +123,14 @@ def link_blocks(cosine: float):
     """Task code: each vector's number of links within a pair of blocks, and links that connect them."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None                                                      # pairs with the same first block follow each other
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 same = row["grp"] == row["other_grp"]
-                ids, other_ids = np.array(row["ids"]), np.array(row["other_ids"])
-                one, tree = unit(matrix_from(row["data"], len(ids), row["dim"])), Tree(*pickle.loads(row["index"]))
+                if held != (row["dim"], row["grp"]):
+                    held, ids = (row["dim"], row["grp"]), np.array(row["ids"])
+                    one, tree = unit(matrix_from(row["data"], len(ids), row["dim"])), Tree(*pickle.loads(row["index"]))
+                other_ids = np.array(row["other_ids"])
                 other, other_tree = (one, tree) if same else (
                     unit(matrix_from(row["other_data"], len(other_ids), row["dim"])), Tree(*pickle.loads(row["other_index"])))
                 counts, other_counts = count_links(one, tree, other, other_tree, cosine)
@@ -147,6 +151,20 @@ def link_blocks(cosine: float):
     return link
 
 
+def pair_blocks(blocks: DataFrame, partners: DataFrame) -> DataFrame:
+    """Every two blocks (``dim, grp`` and more) of one length whose pivots are ``partners`` (``dim, pivot, near``), once.
+
+    Each task reads a few stored blocks and pairs them with a few others, so nothing is copied to disk,
+    however many pairs there are.
+    """
+    pivot = F.shiftright("grp", 32)
+    one = blocks.withColumn("pivot", pivot).join(F.broadcast(partners), ["dim", "pivot"]).drop("pivot")
+    other = blocks.select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns))
+    meet = ((F.col("dim") == F.col("other_dim")) & (F.col("grp") <= F.col("other_grp"))
+            & F.array_contains("near", F.shiftright("other_grp", 32)))
+    return one.hint("shuffle_replicate_nl").join(other, meet).drop("near", "other_dim")
+
+
 def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id_col, n_links, component_id, kept`` for every row of ``vectors``.
 
@@ -181,28 +199,25 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_
 
     placed = usable.withColumn("near", nearest("v")).select("id", "v", "dim", "near.pivot", "near.away")
     placed = materialize(placed, "placed-vectors")
+    discard(usable)
     groups = placed.groupBy("dim", "pivot").agg(F.count(F.lit(1)).alias("rows"), F.max("away").alias("radius"))
     groups = materialize(groups.withColumn("parts", F.ceil(F.col("rows") / BLOCK_ROWS).cast("long")), "vector-groups")
-    dealt = placed.join(F.broadcast(groups.where("pivot >= 0").select("dim", "pivot", "parts")), ["dim", "pivot"], "left")
-    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
+    dealt = placed.join(F.broadcast(groups.select("dim", "pivot", "parts")), ["dim", "pivot"])
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
     blocks = materialize(pack_blocks(dealt.select("id", "v", "dim", (F.col("pivot").cast("long") * (1 << 32) + part).alias("_block")),
                                      F.col("_block"), max(1, rows // BLOCK_ROWS * 2), lambda m: pickle.dumps(astuple(build_tree(unit(m))))), "blocks")
+    discard(placed)
 
     reach = float(np.sqrt(2 - 2 * cosine))
-    summary = {(r.dim, r.pivot): r.radius for r in groups.where("pivot >= 0").collect()}
-    near = [(dim, p, q) for dim, p in summary for other, q in summary if dim == other and float(np.linalg.norm(
-        pivots[dim][p - first[dim]] - pivots[dim][q - first[dim]])) <= reach + summary[dim, p] + summary[dim, q] + 1e-9]
-    spark = vectors.sparkSession
-    partners = spark.createDataFrame([*near, *((r.dim, -1, -1) for r in groups.where("pivot < 0").collect())], "dim int, pivot long, other_pivot long")
-    names = blocks.select("dim", "grp", F.expr("grp >> 32").alias("pivot"))
-    pairs = (names.join(F.broadcast(partners), ["dim", "pivot"])
-             .join(names.select("dim", F.col("grp").alias("other_grp"), F.col("pivot").alias("other_pivot")), ["dim", "other_pivot"])
-             .where("grp <= other_grp").select("dim", "grp", "other_grp"))
-    pairs = materialize(pairs, "block-pairs")
-    others = blocks.select("dim", *(F.col(c).alias(f"other_{c}") for c in ("grp", "ids", "data", "index")))
-    work = (pairs.join(blocks, ["dim", "grp"]).join(others, ["dim", "other_grp"])
-            .repartition(max(1, pairs.count()), "grp", "other_grp"))
-    found = materialize(work.mapInArrow(link_blocks(cosine), "a long, b long, links long"), "vector-links")
+    summary = {(r.dim, r.pivot): r.radius for r in groups.collect()}
+    near = {(dim, p): [q for other, q in summary if dim == other and (p == q or min(p, q) >= 0 and float(np.linalg.norm(
+        pivots[dim][p - first[dim]] - pivots[dim][q - first[dim]])) <= reach + summary[dim, p] + summary[dim, q] + 1e-9)]
+        for dim, p in summary}
+    partners = vectors.sparkSession.createDataFrame([(*key, own) for key, own in near.items()], "dim int, pivot long, near array<long>")
+    at_once = max(1, BATCH_BYTES // (2 * 8 * BLOCK_ROWS * max((dim for dim, _ in summary), default=1)))
+    found = materialize(pair_blocks(blocks, partners).mapInArrow(link_blocks(cosine), "a long, b long, links long"), "vector-links",
+                        {"spark.sql.execution.arrow.maxRecordsPerBatch": str(at_once)})
+    discard(blocks)
     counts = found.where("links > 0").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("n_links"))
     result = counts.join(connected_components(found.where("links = 0")), "id")
     kind = vectors.schema[id_col].dataType

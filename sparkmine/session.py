@@ -95,22 +95,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 _written: dict[str, str] = {}
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, settings: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the checkpoint root and
     read it back: a lineage cut whose later scans read only the columns they need.
 
-    Nothing reads the shuffle files of the write again, so Spark removes them at once."""
+    Nothing reads the shuffle files of the write again, so Spark removes them at once.
+    ``settings`` are session settings for the write alone."""
     spark = df.sparkSession
     path = work_folder(spark, purpose)
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    settings = {FREE_SHUFFLES: "true"} | (settings or {})
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     _written[path.rsplit("/", 1)[1]] = path
     return spark.read.parquet(path)
 

@@ -54,6 +54,19 @@ def test_links_equal_brute_force_over_blocks(spark, monkeypatch, dim, cosine):
     assert found_links(df, cosine) == expected_links(df, cosine)
 
 
+def test_pairs_of_blocks_are_not_shuffled(spark, scratch):
+    """Every block meets many others, so copies of blocks would outgrow the input by far."""
+    blocks = [(2, p * (1 << 32) + k, [p * 10 + k]) for p in (0, 1, 2) for k in range(3)] + [(3, 0, [99])]
+    spark.createDataFrame(blocks, "dim int, grp long, ids array<long>").write.parquet(f"{scratch}/blocks")
+    partners = spark.createDataFrame([(2, 0, [0, 1]), (2, 1, [0, 1]), (2, 2, [2]), (3, 0, [0])], "dim int, pivot long, near array<long>")
+    pairs = embedding_links.pair_blocks(spark.read.parquet(f"{scratch}/blocks"), partners)
+    met = sorted((r.ids[0], r.other_ids[0]) for r in pairs.collect())
+    near = [range(6), range(6, 9), [9]]
+    ids = [0, 1, 2, 10, 11, 12, 20, 21, 22, 99]
+    assert met == sorted((ids[a], ids[b]) for own in near for a in own for b in own if a <= b)
+    assert "hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 ODD = [(1, [1.0, 0.0]), (2, None), (3, []), (4, [0.0, 0.0]), (5, [NAN, 1.0]), (6, [INF, 0.0]), (7, [None, 1.0]), (8, [2.0, 0.0]),
        (9, [1.0, 0.0, 0.0]), (20, [1e-30, 0.0]), (20, [1e-30, 0.0]), (None, [1.0, 0.0])]
 
