@@ -29,6 +29,9 @@ ITEMSET_COLS = ["items", "freq", "support", "size"]
 # come from a join on shared subsets instead.
 MAX_INLINE_VOCABULARY = 20_000
 
+# Baskets that one task mines from: they are kept as objects between the passes over them.
+BASKETS_PER_TASK = 200_000
+
 # Candidates that are sent to every task at once.
 MAX_SLICE_BYTES = 64 * 1024 * 1024
 
@@ -92,7 +95,10 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, n: int | None = No
     spark = baskets.sparkSession
     fp = fp.setNumPartitions(partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                                spark.sparkContext.defaultParallelism))
-    model = fp.fit(baskets.select("items"))
+    own = baskets.select("items")
+    if n > BASKETS_PER_TASK:
+        own = own.repartition(max(math.ceil(n / BASKETS_PER_TASK), spark.sparkContext.defaultParallelism))
+    model = fp.fit(own)
     found = model.freqItemsets.select(F.array_sort("items").alias("items"), "freq").where(F.col("freq") >= c)
     # written once: maximal sets, rules and sweeps each read the mined sets several times
     return materialize(_with_support(found, n), "frequent-itemsets")

@@ -159,3 +159,13 @@ def test_mine_entry_point_writes_one_file(spark, scratch):
     assert open(os.path.join(out, parts[0])).read().split("\n")[:-1] == ["(a b c,0.4,3)"]
     with pytest.raises(FileExistsError):
         jobs.run_mine_maximal_itemsets(spark, src, out, 0.4)
+
+
+def test_many_baskets_are_mined_in_tasks_of_bounded_size(spark, monkeypatch):
+    baskets = _baskets(spark, ["a b c", "a b", "", "b c"] * 100).coalesce(1)
+    sets = lambda: sorted((tuple(r["items"]), r["freq"]) for r in ops.frequent_itemsets(baskets, 0.3).collect())
+    before, mined, fit = sets(), [], ops.FPGrowth.fit
+    monkeypatch.setattr(ops, "BASKETS_PER_TASK", 5)
+    monkeypatch.setattr(ops.FPGrowth, "fit", lambda self, df: mined.append(df.rdd.getNumPartitions()) or fit(self, df))
+    assert sets() == before
+    assert mined == [80]
