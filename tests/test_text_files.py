@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from sparkmine.functions.ranking import values_at_ranks
 from sparkmine.sources import files
 
@@ -21,3 +23,12 @@ def test_ranks_among_values_repeated_too_often_to_gather(spark):
     ranks = [0, 599, 600, 1299, 1300, 2199, 2200, 2999]
     got = [values_at_ranks(df, "v", [r, 2999 - r], gather_limit=100)[0] for r in ranks]
     assert got == [sorted(values)[r] for r in ranks]
+
+
+def test_keyed_scans_are_dealt_out_to_tasks_of_bounded_size(spark, scratch):
+    spark.range(40_000).select((F.col("id") % 500).alias("k"), "id").write.parquet(f"{scratch}/t.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    dealt = files.spread_scan(spark.read.parquet(f"{scratch}/t.parquet"), min_bytes=1, together=[F.col("k")], task_bytes=4_000)
+    assert dealt.rdd.getNumPartitions() > 2 * cores
+    assert dealt.count() == 40_000
+    assert dealt.select("k", F.spark_partition_id()).distinct().count() == 500
