@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from oracle import assert_same_rows, sql_rows
@@ -144,3 +145,12 @@ def test_line_numbers_survive_many_splits(spark, scratch):
     assert [o for _, o, _ in big] == list(range(n))
     small = sorted((r["line_no"], r["ordinal"], r["line"]) for r in rows if r["file_path"].endswith("two.txt"))
     assert small == [(0, n, "a"), (1, n + 1, "b")]
+
+
+def test_documents_are_counted_where_their_texts_are(spark, scratch):
+    spark.createDataFrame([(1, "b a b"), (2, "a"), (3, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    index = jobs.index_documents_job(spark, scratch)
+    moves = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", index._jdf.queryExecution().executedPlan().toString())
+    assert [re.findall(r"(\w+)#", keys) for keys in moves] == [["term"], ["doc_id"]]
+    assert {r["term"]: [tuple(p) for p in r["postings"]] for r in index.collect()} == {
+        "a": [("1", "1", 1), ("2", "2", 1)], "b": [("1", "1", 2)]}
