@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from sparkmine.functions import kernels
+from sparkmine.operators import series as series_ops
 from sparkmine.operators import sampled_clusters
 from sparkmine.operators.sampled_clusters import cluster_by_sample
 from sparkmine.plans import cli, series_jobs
@@ -114,3 +115,23 @@ def test_command_writes_lines_and_quarantine(spark, scratch):
     assert sorted(m for m, _ in written) == list(range(12))
     assert all((e, e) in written for _, e in written)
     assert spark.read.parquet(f"{scratch}/out.rejected").count() == 2
+
+
+def test_nearest_rows_are_exact_where_single_precision_cannot_tell():
+    y = np.repeat(np.random.default_rng(5).standard_normal((1, 12)).cumsum(axis=1), 40, axis=0) + np.arange(40)[::-1, None] * 1e-10
+    x = y[[7, 20, 39]] + 3e-11
+    away = kernels.dtw_many(np.repeat(x, len(y), axis=0), np.tile(y, (len(x), 1))).reshape(len(x), -1)
+    place, distance, _ = kernels.nearest_rows(x, y)
+    assert (place == away.argmin(axis=1)).all() and (distance == away.min(axis=1)).all()
+
+
+def test_exemplars_are_copied_to_few_blocks(spark):
+    series = spark.range(3000).selectExpr("id as series_id", "array(0D, id / 7D, id / 3D) as values")
+    met = []
+    real = series_ops.spread_groups
+    series_ops.spread_groups = lambda copies, groups: met.append(copies.count()) or real(copies, groups)
+    try:
+        assert series_ops.nearest_exemplar(series, series.limit(1000)).where("nearest_id = series_id").count() == 1000
+    finally:
+        series_ops.spread_groups = real
+    assert met[0] <= 3000 + 24 * 1000                        # each series meets one block of exemplars
