@@ -40,7 +40,7 @@ def cluster_by_sample(series: DataFrame, preference: float | None = None) -> Dat
 
     ``preference``, a negative number, is what an exemplar costs; by default the median similarity,
     estimated from sampled pairs. Every exemplar names itself and every other series its nearest exemplar (the lowest id on a
-    tie), by exact DTW distance. ``n_compared`` counts the exemplars it was compared with in full.
+    tie), by exact DTW distance. ``n_compared`` counts the exemplars it was compared with, not those ruled out by bounds.
     A single series is its own exemplar and has no default preference.
     """
     if preference is not None and not preference < 0:
